@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.models import rejected_products
 from tillroll.plans.store import Store
 
 
@@ -19,32 +20,39 @@ def order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order facts, latest-loaded event per order id."""
-    return Store(spark, tables_dir).orders
+    store = Store(spark, tables_dir)
+    return store.publish("fct_orders", store.orders)
 
 
 def fct_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refund facts, one per refund event."""
-    return Store(spark, tables_dir).refunds
+    store = Store(spark, tables_dir)
+    return store.publish("fct_refunds", store.refunds)
 
 
 def sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session rollup."""
-    return Store(spark, tables_dir).sessions
+    store = Store(spark, tables_dir)
+    return store.publish("sessions", store.sessions)
 
 
 def customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly activity per customer."""
-    return Store(spark, tables_dir).activity
+    store = Store(spark, tables_dir)
+    return store.publish("customer_activity", store.activity)
 
 
 def upsert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current customer table from the landed customer feed."""
-    return Store(spark, tables_dir).customers
+    store = Store(spark, tables_dir)
+    return store.publish("upsert_customers", store.customers)
 
 
 def upsert_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current product table from the landed product feed."""
-    return Store(spark, tables_dir).products
+    store = Store(spark, tables_dir)
+    store.publish("rejected_products", rejected_products(store.table("catalog")))
+    return store.publish("upsert_products", store.products)
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,32 +62,38 @@ def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer dimension."""
-    return Store(spark, tables_dir).dim_customers
+    store = Store(spark, tables_dir)
+    return store.publish("dim_customers", store.dim_customers)
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily revenue mart."""
-    return Store(spark, tables_dir).daily_revenue
+    store = Store(spark, tables_dir)
+    return store.publish("daily_revenue", store.daily_revenue)
 
 
 def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion funnel mart."""
-    return Store(spark, tables_dir).funnel
+    store = Store(spark, tables_dir)
+    return store.publish("conversion_funnel", store.funnel)
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort retention mart."""
-    return Store(spark, tables_dir).cohorts
+    store = Store(spark, tables_dir)
+    return store.publish("cohort_retention", store.cohorts)
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product sales mart."""
-    return Store(spark, tables_dir).top_products
+    store = Store(spark, tables_dir)
+    return store.publish("top_products", store.top_products)
 
 
 def refund_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refund mart."""
-    return Store(spark, tables_dir).refund_rate
+    store = Store(spark, tables_dir)
+    return store.publish("refund_rate", store.refund_rate)
 
 
 def basket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tillroll.functions.vocab import LOCAL_TZ
 from tillroll.operators import marts, models, staging
 from tillroll.session import prepare
 from tillroll.sources.tables import read_table
+from tillroll.sources.warehouse import Warehouse
 
 # Publication time of the facts and "now" of trailing windows when none is given.
 DEFAULT_AS_OF = datetime(2026, 4, 5, tzinfo=timezone.utc)
@@ -32,6 +33,27 @@ class Store:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.dir, name)
 
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """Where this store's published models are written (under the shared folder)."""
+        return Warehouse.create(self.spark, "models")
+
+    def publish(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a model as a table and return it read back."""
+        return self.warehouse.replace(name, df)
+
+    @cached_property
+    def models(self) -> dict[str, DataFrame]:
+        """Every model by the name its tests use."""
+        return {
+            "raw_events": self.raw, "stg_events": self.stg, "stg_customers": self.customers,
+            "stg_products": self.products, "int_sessions": self.sessions, "int_order_items": self.items,
+            "fct_orders": self.orders, "fct_refunds": self.refunds, "dim_customers": self.dim_customers,
+            "dim_products": self.dim_products, "mart_daily_revenue": self.daily_revenue,
+            "mart_conversion_funnel": self.funnel, "mart_cohort_retention": self.cohorts,
+            "mart_top_products": self.top_products, "mart_refund_rate": self.refund_rate,
+        }
+
     @cached_property
     def raw(self) -> DataFrame:
         return self.table("raw_events")
