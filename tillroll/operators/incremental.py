@@ -92,7 +92,7 @@ def kept_runs(runs: DataFrame, as_of, run_days: int = RUN_DAYS) -> DataFrame:
 
 def cascade(children: DataFrame, runs_kept: DataFrame) -> DataFrame:
     """Child rows (check results, fault records) whose run still exists."""
-    return children.join(runs_kept, "run_id", "left_semi")
+    return children.join(runs_kept, "run_id", "left_semi").select(*children.columns)
 
 
 def manifest_retention(manifest: DataFrame, as_of, days: int = MANIFEST_DAYS) -> DataFrame:

@@ -84,6 +84,17 @@ def fault_job(anomaly_type: str):
     return job
 
 
+fault_schema_new_column = fault_job("schema_new_column")
+fault_schema_renamed_column = fault_job("schema_renamed_column")
+fault_schema_type_change = fault_job("schema_type_change")
+fault_null_burst = fault_job("null_burst")
+fault_duplicate_burst = fault_job("duplicate_burst")
+fault_price_spike = fault_job("price_spike")
+fault_volume_drop = fault_job("volume_drop")
+fault_clock_skew_future = fault_job("clock_skew_future")
+fault_clock_skew_past = fault_job("clock_skew_past")
+
+
 def fault_drill(spark: SparkSession, tables_dir: str, batch_id: str = "20260401T163000Z", seed: int = faults.SEED) -> DataFrame:
     """Force each fault type into one window and report which raw checks catch it.
 
