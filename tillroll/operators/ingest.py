@@ -141,17 +141,20 @@ def first_copies(packed: DataFrame, lead: list[str] | None = None) -> DataFrame:
     )
 
 
-def unseen(candidates: DataFrame, existing: DataFrame, key: str = "event_id", broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``candidates`` whose ``key`` is not in ``existing``.
+def unseen(
+    candidates: DataFrame, existing: DataFrame, key: str | list[str] = "event_id", broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """``candidates`` whose ``key`` (one column or several) is not in ``existing``.
 
     Counts the candidate keys first; when they fit ``broadcast_rows`` they are
-    broadcast into a semi join over the existing key column, else a shuffle anti join.
+    broadcast into a semi join over the existing key columns, else a shuffle anti join.
     """
-    keys = candidates.select(key)
+    cols = [key] if isinstance(key, str) else list(key)
+    keys = candidates.select(*cols)
     if keys.count() <= broadcast_rows:
-        seen = existing.select(key).join(F.broadcast(keys), key, "left_semi")
-        return candidates.join(seen, key, "left_anti")
-    return candidates.join(existing.select(key), key, "left_anti")
+        seen = existing.select(*cols).join(F.broadcast(keys), cols, "left_semi")
+        return candidates.join(seen, cols, "left_anti")
+    return candidates.join(existing.select(*cols), cols, "left_anti")
 
 
 def load_events(window_rows: DataFrame, raw: DataFrame, batch_id: str, loaded_at, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
