@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import local_day, week_start
 from tillroll.functions.vocab import MONEY
 
-ZERO_MONEY = F.lit(0).cast(MONEY)
+def zero_money() -> Column:
+    return F.lit(0).cast(MONEY)
 
 
 def _money(c: Column) -> Column:
-    return F.coalesce(c, ZERO_MONEY).cast(MONEY)
+    return F.coalesce(c, zero_money()).cast(MONEY)
 
 
 def ratio_half_up(num: Column, den: Column, scale: int) -> Column:
@@ -203,7 +204,7 @@ def basket_totals(items: DataFrame, promotions: DataFrame, tz: str) -> DataFrame
     )
     subtotal = _money(F.col("subtotal"))
     discount = F.coalesce(F.col("_p.discount"), F.lit(0.0))
-    shipping = F.when(subtotal < FREE_SHIPPING_FROM, F.lit(SHIPPING_FEE).cast(MONEY)).otherwise(ZERO_MONEY)
+    shipping = F.when(subtotal < FREE_SHIPPING_FROM, F.lit(SHIPPING_FEE).cast(MONEY)).otherwise(zero_money())
     total = subtotal.cast("decimal(28,10)") * (F.lit(1).cast("decimal(28,10)") - discount.cast("decimal(28,10)")) + shipping
     return chosen.select(
         "order_event_id", "order_id",

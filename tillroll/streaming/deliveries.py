@@ -167,3 +167,42 @@ def merge_sessions(partials: DataFrame) -> DataFrame:
         F.bool_or("converted").alias("converted"),
         F.max("_source_loaded_at").alias("_source_loaded_at"),
     )
+
+
+# Reference SQL (DuckDB dialect, over a view named ``deliveries``) stating the final
+# result of each stream as one batch query; tests compare the streams with them.
+
+FIRST_ARRIVALS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY event_id
+    ORDER BY delivered_at, sent_at NULLS LAST, event_time NULLS LAST, event_type NULLS LAST) AS rn
+  FROM deliveries
+  WHERE event_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+BUCKET_COUNTS_SQL = """
+SELECT make_timestamp(b * 300000000) AS bucket_start,
+       make_timestamp((b + 1) * 300000000) AS bucket_end,
+       count(DISTINCT event_id) AS events,
+       count(DISTINCT event_id) FILTER (WHERE event_type = 'session_start') AS session_starts
+FROM (SELECT event_id, event_type, CAST(floor(epoch_us(event_time) / 300000000) AS BIGINT) AS b
+      FROM deliveries
+      WHERE event_id IS NOT NULL AND event_time IS NOT NULL)
+GROUP BY b
+"""
+
+DAILY_TOTALS_SQL = f"""
+WITH firsts AS ({FIRST_ARRIVALS_SQL})
+SELECT day, orders, gross_revenue, refunds, refunded_amount, gross_revenue - refunded_amount AS net_revenue
+FROM (
+  SELECT CAST(timezone('America/New_York', event_time) AS DATE) AS day,
+         count(*) FILTER (WHERE event_type = 'order_placed') AS orders,
+         coalesce(sum(amount) FILTER (WHERE event_type = 'order_placed'), 0) AS gross_revenue,
+         count(*) FILTER (WHERE event_type = 'refund_issued') AS refunds,
+         coalesce(sum(refund_amount) FILTER (WHERE event_type = 'refund_issued'), 0) AS refunded_amount
+  FROM firsts
+  WHERE event_type IN ('order_placed', 'refund_issued') AND event_time IS NOT NULL
+  GROUP BY 1)
+"""
