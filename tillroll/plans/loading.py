@@ -295,52 +295,60 @@ def advance_watermark(spark: SparkSession, tables_dir: str, name: str = EVENTS_C
     return wh.replace("cursors", ingest.advance_watermark(wh.read("cursors"), name, window_end, now))
 
 
-def replay(wh: Warehouse, s: Store, chunk: timedelta = timedelta(days=1), until=None) -> None:
+# Rows of landed deliveries loaded per commit of a replay.
+REPLAY_CHUNK_ROWS = 50_000_000
+
+
+def replay_chunks(deliveries: DataFrame, after, until, chunk_rows: int) -> list[tuple[datetime, datetime]]:
+    """Consecutive window ranges ``(lo, hi]`` after ``after`` holding at most ``chunk_rows``
+    delivered rows each (a single larger window is a chunk of its own).
+
+    Only one row per 30-minute window reaches the driver, so the plan grows with the
+    time span of the backfill, never with its volume.
+    """
+    d = deliveries if after is None else deliveries.filter(F.col("delivered_at") > F.lit(after).cast("timestamp"))
+    if until is not None:
+        d = d.filter(F.col("delivered_at") <= F.lit(until).cast("timestamp"))
+    counts = ingest.window_counts(d).select("window_start", "window_end", "rows").orderBy("window_end").collect()
+    chunks, lo, hi, rows = [], None, None, 0
+    for w in counts:
+        start = w["window_start"] if after is None else max(w["window_start"], after)
+        if lo is not None and rows + w["rows"] > chunk_rows:
+            chunks.append((lo, hi))
+            lo, rows = None, 0
+        lo = start if lo is None else lo
+        hi, rows = w["window_end"], rows + w["rows"]
+    if lo is not None:
+        chunks.append((lo, hi))
+    return chunks
+
+
+def replay(wh: Warehouse, s: Store, chunk_rows: int = REPLAY_CHUNK_ROWS, until=None) -> None:
     """Replay every landed window after the events cursor, a chunk of windows per commit.
 
-    A chunk is loaded as one set-based step (first arrival window wins, then the
-    smallest copy), committed, and only then does the cursor move to the chunk's
-    last window end.  A stop at any point restarts from the cursor; a chunk that
-    was committed but not yet recorded by the cursor inserts nothing the second time.
+    Chunks are consecutive windows of at most ``chunk_rows`` delivered rows.  A chunk
+    is loaded as one set-based step (first arrival window wins, then the smallest
+    copy), committed, and only then does the cursor move to the chunk's last window
+    end.  A stop at any point restarts from the cursor; a chunk that was committed
+    but not yet recorded by the cursor inserts nothing the second time.
     """
     deliveries = s.table("deliveries")
     cursor = wh.read("cursors").filter(F.col("name") == EVENTS_CURSOR).select("value").first()
     lo = cursor["value"] if cursor else None
-    bounds = deliveries.agg(F.min("delivered_at").alias("a"), F.max("delivered_at").alias("b")).first()
-    if bounds["a"] is None:
-        return
-    last = window_ceiling(bounds["b"]) if until is None else until
-    pos = lo if lo is not None and lo > bounds["a"] else window_floor(bounds["a"])
-    while pos < last:
-        hi = min(pos + chunk, last)
-        part = ingest.delivery_window(deliveries, pos, hi)
+    for start, end in replay_chunks(deliveries, lo, until, chunk_rows):
+        part = ingest.delivery_window(deliveries, start, end)
         new = ingest.replay_inserts(part, wh.read("raw_events"))
         wh.append("raw_events", new)
         stamped = spark_read_last(wh)
         entries = ingest.manifest_rows(part, stamped)
         wh.replace("load_manifest", ingest.upsert_manifest(wh.read("load_manifest"), entries))
-        wh.replace("cursors", ingest.advance_watermark(wh.read("cursors"), EVENTS_CURSOR, hi, hi + ingest.LOAD_DELAY))
-        pos = hi
+        wh.replace("cursors", ingest.advance_watermark(wh.read("cursors"), EVENTS_CURSOR, end, end + ingest.LOAD_DELAY))
 
 
 def spark_read_last(wh: Warehouse) -> DataFrame:
     return wh.spark.read.parquet(wh.tables["raw_events"][-1])
 
 
-def window_floor(ts: datetime) -> datetime:
-    """Start of the epoch-aligned window holding ``ts`` (so the window is ``(floor, floor + 30 min]``)."""
-    secs = ingest.WINDOW_MINUTES * 60
-    t = ts.replace(tzinfo=ts.tzinfo or timezone.utc)
-    epoch = int(t.timestamp() * 1_000_000)
-    period = secs * 1_000_000
-    end = epoch if epoch % period == 0 else (epoch // period + 1) * period
-    return datetime.fromtimestamp((end - period) / 1_000_000, tz=timezone.utc)
-
-
-def window_ceiling(ts: datetime) -> datetime:
-    return window_floor(ts) + timedelta(minutes=ingest.WINDOW_MINUTES)
-
-
 def backfill_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay all landed deliveries into the raw table from its current cursor; the final raw table."""
     s = _store(spark, tables_dir)
