@@ -197,3 +197,58 @@ def dim_customers(customers: DataFrame, sess: DataFrame, orders: DataFrame) -> D
             F.coalesce("lifetime_revenue", F.lit(0)).cast("decimal(18,2)").alias("lifetime_revenue"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect, over a view named ``raw_events``) for the core
+# models, stating the same rules as the DataFrame code above; tests compare them.
+
+STAGED_EVENTS_SQL = r"""
+SELECT event_id, event_type, event_time, loaded_at,
+       json_extract_string(payload, '$.session_id') AS session_id,
+       json_extract_string(payload, '$.customer_id') AS customer_id,
+       json_extract_string(payload, '$.device') AS device,
+       json_extract_string(payload, '$.channel') AS channel,
+       json_extract_string(payload, '$.order_id') AS order_id,
+       json_extract_string(payload, '$.currency') AS currency,
+       json_extract_string(payload, '$.reason') AS reason,
+       CASE WHEN regexp_full_match(json_extract_string(payload, '$.amount'), '-?[0-9]+(\.[0-9]+)?')
+            THEN TRY_CAST(json_extract_string(payload, '$.amount') AS DECIMAL(18, 2)) END AS amount,
+       CASE WHEN regexp_full_match(json_extract_string(payload, '$.refund_amount'), '-?[0-9]+(\.[0-9]+)?')
+            THEN TRY_CAST(json_extract_string(payload, '$.refund_amount') AS DECIMAL(18, 2)) END AS refund_amount,
+       CASE WHEN json_valid(json_extract_string(payload, '$.items'))
+             AND json_type(json_extract_string(payload, '$.items')) = 'ARRAY'
+            THEN CAST(json_array_length(json_extract_string(payload, '$.items')) AS INTEGER) END AS line_count
+FROM raw_events
+WHERE json_valid(payload)
+"""
+
+SESSIONS_SQL = f"""
+WITH stg AS ({STAGED_EVENTS_SQL})
+SELECT session_id, max(customer_id) AS customer_id, max(device) AS device, max(channel) AS channel,
+       min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
+       bool_or(event_type = 'product_view') AS viewed_product,
+       bool_or(event_type = 'add_to_cart') AS added_to_cart,
+       bool_or(event_type = 'checkout_started') AS started_checkout,
+       bool_or(event_type = 'order_placed') AS converted,
+       max(loaded_at) AS _source_loaded_at
+FROM stg
+WHERE session_id IS NOT NULL
+GROUP BY session_id
+"""
+
+FCT_ORDERS_SQL = f"""
+WITH stg AS ({STAGED_EVENTS_SQL})
+SELECT order_id, event_id AS order_event_id, customer_id, session_id, event_time AS order_time, amount,
+       currency, line_count, reason AS promo, device, channel, loaded_at AS _source_loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, event_id DESC) AS rn
+      FROM stg WHERE event_type = 'order_placed')
+WHERE rn = 1
+"""
+
+FCT_REFUNDS_SQL = f"""
+WITH stg AS ({STAGED_EVENTS_SQL})
+SELECT event_id AS refund_event_id, order_id, event_time AS refund_time, refund_amount, reason,
+       loaded_at AS _source_loaded_at
+FROM stg
+WHERE event_type = 'refund_issued'
+"""
