@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillroll.functions.columns import lenient_amount, no_nan, safe_numeric, seconds_between
+from tillroll.functions.frames import beside
 from tillroll.functions.vocab import (
     CATEGORIES, CONTRACT_COLUMNS, CURRENCIES, DEVICES, EVENT_TYPES, MONEY, REFUND_REASONS,
 )
@@ -167,7 +168,7 @@ def raw_batch_checks(batch: DataFrame, baseline: DataFrame | None) -> DataFrame:
         ]
     stats = batch.agg(*aggs)
     if baseline is not None:
-        stats = stats.crossJoin(baseline.select("baseline_rows"))
+        stats = beside(stats, baseline.select("baseline_rows"))
     else:
         stats = stats.withColumn("baseline_rows", F.lit(None).cast("double"))
 
@@ -430,7 +431,7 @@ def mart_checks(daily: DataFrame, funnel: DataFrame, cohorts: DataFrame) -> Data
     dup = day_counts.agg(F.coalesce(F.sum(F.when(F.col("k") > 1, F.col("k"))), F.lit(0)).alias("dup"))
     fu = funnel.agg(F.count_if(F.col("sessions") < F.col("order_sessions")).alias("over"))
     co = cohorts.agg(F.count_if(~F.col("retention_rate").between(0, 1)).alias("out"))
-    stats = d.crossJoin(dup).crossJoin(fu).crossJoin(co)
+    stats = beside(d, dup, fu, co)
 
     def row(name, severity, count):
         c = count.cast("bigint")
@@ -499,7 +500,7 @@ def recon_daily_vs_facts(daily: DataFrame, orders: DataFrame) -> DataFrame:
     """The daily mart's gross revenue adds up to the order facts within a cent."""
     d = daily.agg(F.coalesce(F.sum("gross_revenue"), F.lit(0)).cast(MONEY).alias("daily_total"))
     o = orders.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("fact_total"))
-    return d.crossJoin(o).select(
+    return beside(d, o).select(
         F.lit("recon.daily_mart_matches_fct").alias("check_name"), F.lit("error").alias("severity"),
         (F.abs(F.col("daily_total") - F.col("fact_total")) <= DAILY_VS_FACTS_MAX).alias("success"),
         "daily_total", "fact_total",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import local_day
 from tillroll.functions.vocab import LOCAL_TZ, MONEY
 from tillroll.operators.quality import FUNNEL_STAGES
+from tillroll.functions.frames import beside
 
 
 def local_today(as_of, tz: str = LOCAL_TZ):
@@ -95,7 +96,7 @@ def kpi_period_over_period(series: DataFrame, conversion: DataFrame, n: int = 7)
         *[F.coalesce(F.sum(F.when(F.col("_cur") == flag, F.col(k))), F.lit(0)).cast("double").alias(f"{k}_{tag}")
           for k in ["sessions", "order_sessions"] for flag, tag in [(True, "cur"), (False, "prev")]]
     )
-    both = s.crossJoin(c)
+    both = beside(s, c)
 
     def metric(name, cur, prev, invert=False):
         delta = F.when(prev != 0, (cur - prev) / prev)
@@ -133,13 +134,13 @@ def cohort_matrix(cells: DataFrame) -> DataFrame:
     Cells are grouped per cohort into a sorted array of (week, rate); the array is
     bounded by the number of weeks, not by data volume.  W is a scalar subquery.
     """
-    w = cells.agg(F.max("week_number").alias("w"))
+    w = cells.agg(F.max("week_number")).scalar()
     grouped = cells.groupBy("cohort_week").agg(
         F.max("cohort_size").alias("cohort_size"),
         F.map_from_entries(F.collect_list(F.struct("week_number", "retention_rate"))).alias("_m"),
     )
-    weeks = F.sequence(F.lit(0), F.col("w"))
-    return grouped.crossJoin(w).select(
+    weeks = F.sequence(F.lit(0), F.col("_w"))
+    return grouped.withColumn("_w", w).select(
         "cohort_week", F.col("cohort_size").cast("bigint").alias("cohort_size"),
         F.transform(weeks, lambda i: F.element_at(F.col("_m"), i)).cast("array<double>").alias("rates"),
     ).orderBy("cohort_week")

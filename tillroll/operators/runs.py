@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import seconds_between
 from tillroll.functions.vocab import FAULT_DETECTORS, FAULT_TYPES
+from tillroll.functions.frames import beside
 
 OK_STATUSES = ["success", "warning"]
 
@@ -95,7 +96,7 @@ def health_summary(runs: DataFrame, checks: DataFrame, cursors: DataFrame, as_of
     )
     cur = cursors.agg(F.max("updated_at").alias("last_loaded_at"))
     minutes = F.greatest(F.lit(0), F.floor(seconds_between(now, F.col("last_loaded_at")) / 60)).cast("bigint")
-    return stats.crossJoin(cur).select(
+    return beside(stats, cur).select(
         "last_success_at", "last_loaded_at", minutes.alias("minutes_since_load"),
         F.col("runs_24h").cast("bigint").alias("runs_24h"), F.col("ok_24h").cast("bigint").alias("ok_24h"),
         F.col("scheduled_runs").cast("bigint").alias("scheduled_runs"),
@@ -174,8 +175,9 @@ def false_positives(runs: DataFrame, checks: DataFrame, faults: DataFrame) -> Da
     )
     failing = checks.filter(~F.col("success") & (F.col("suite") != "dbt_freshness")).select("run_id")
     flagged = clean.join(failing, "run_id", "left_semi")
-    return clean.agg(F.count(F.lit(1)).alias("clean_runs")).crossJoin(
-        flagged.agg(F.count(F.lit(1)).alias("clean_runs_with_failures"))
+    return beside(
+        clean.agg(F.count(F.lit(1)).alias("clean_runs")),
+        flagged.agg(F.count(F.lit(1)).alias("clean_runs_with_failures")),
     ).select(
         F.col("clean_runs").cast("bigint").alias("clean_runs"),
         F.col("clean_runs_with_failures").cast("bigint").alias("clean_runs_with_failures"),

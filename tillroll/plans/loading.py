@@ -21,6 +21,7 @@ from tillroll.operators.staging import payload_text
 from tillroll.plans.store import Store
 from tillroll.session import run_dir
 from tillroll.sources.warehouse import Warehouse
+from tillroll.functions.frames import beside
 
 LOAD_BATCH = "20260329T003000Z"
 WINDOW_START = datetime(2026, 3, 29, tzinfo=timezone.utc)
@@ -112,7 +113,7 @@ def fault_drill(spark: SparkSession, tables_dir: str, batch_id: str = "20260401T
         inj = faults.inject(window, t, seed)
         checks = quality.raw_batch_checks(quality.landed_batch(inj.table), baseline)
         failed = checks.agg(F.collect_set(F.when(~F.col("success"), F.col("check_name"))).alias("_failed"))
-        row = inj.report.crossJoin(failed).select(
+        row = beside(inj.report, failed).select(
             "anomaly_type", "rows_affected",
             F.array_sort(F.array_intersect("_failed", detectors_of(F.col("anomaly_type")))).alias("detected_by"),
         )
