@@ -10,8 +10,8 @@ task.  Here the value at a rank is found in three distributed passes:
 3. only the rows inside the bands (a few per ten thousand) are ranked, with a
    window ordered by value, and the two neighbours of each rank are read.
 
-If a band turns out not to hold its rank (the sketch missed), that percentile
-falls back to the full range, which is still exact.
+If a band turns out not to hold its rank, it is widened and counted again, so
+the result stays exact; only the rows of the final band are ranked.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ ACCURACY = 10_000
 def _value_at_ranks(values: DataFrame, column: str, ranks: list[int], lo, hi, below: int) -> dict[int, float]:
     """Values at 0-based global ranks, ranking only the rows with ``lo <= v <= hi``."""
     v = F.col(column)
-    band = values.filter((v >= F.lit(lo)) & (v <= F.lit(hi))) if lo is not None else values
+    band = values.filter((v >= F.lit(lo)) & (v <= F.lit(hi)))
     ranked = band.select(v.alias("v")).withColumn("r", F.row_number().over(Window.orderBy("v")) - 1 + F.lit(below))
     rows = ranked.filter(F.col("r").isin(ranks)).collect()
     return {int(r["r"]): float(r["v"]) for r in rows}
@@ -40,22 +40,24 @@ def exact_percentiles(df: DataFrame, column: str, fractions: list[float], accura
     if n == 0:
         return 0, [None] * len(fractions)
     slack = 2.0 / accuracy
-    bounds = []
-    for p in fractions:
-        bounds += [max(0.0, p - slack), min(1.0, p + slack)]
-    approx = values.agg(F.approx_percentile(column, bounds, accuracy).alias("q")).first()["q"]
     out: list[float | None] = []
-    for i, p in enumerate(fractions):
+    for p in fractions:
         pos = p * (n - 1)
         r0, r1 = math.floor(pos), math.ceil(pos)
-        lo, hi = approx[2 * i], approx[2 * i + 1]
-        c = values.agg(
-            F.count_if(F.col(column) < lo).alias("below"),
-            F.count_if((F.col(column) >= lo) & (F.col(column) <= hi)).alias("inside"),
-        ).first()
-        if c["below"] <= r0 and r1 < c["below"] + c["inside"]:
-            found = _value_at_ranks(values, column, [r0, r1], lo, hi, c["below"])
-        else:
-            found = _value_at_ranks(values, column, [r0, r1], None, None, 0)
+        width = slack
+        while True:
+            # The sketch's rank error is at most n / accuracy, so the first band holds
+            # both ranks; should it not, the band doubles until it does.
+            lo, hi = values.agg(
+                F.approx_percentile(column, [max(0.0, p - width), min(1.0, p + width)], accuracy).alias("q")
+            ).first()["q"]
+            c = values.agg(
+                F.count_if(F.col(column) < lo).alias("below"),
+                F.count_if((F.col(column) >= lo) & (F.col(column) <= hi)).alias("inside"),
+            ).first()
+            if c["below"] <= r0 and r1 < c["below"] + c["inside"]:
+                break
+            width *= 2
+        found = _value_at_ranks(values, column, [r0, r1], lo, hi, c["below"])
         out.append(found[r0] + (found[r1] - found[r0]) * (pos - r0))
     return n, out
