@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, rows_of, sql_rows
-from tillroll.operators import models, staging
+from tillroll.functions.vocab import LOCAL_TZ
+from tillroll.operators import marts, models, staging
 from tillroll.streaming import deliveries as steps
 from tillroll.streaming import jobs
 from tillroll.streaming.jobs import RawIngest
@@ -121,3 +122,17 @@ def test_late_updates_equal_a_full_rebuild(spark, small, tmp_path):
     assert rows_of(job.current_orders(), order_cols) == rows_of(models.fct_orders(stg, "2026-04-05"), order_cols)
     refund_cols = ["refund_event_id", "order_id", "refund_time", "refund_amount", "reason"]
     assert rows_of(job.current_refunds(), refund_cols) == rows_of(models.fct_refunds(stg, "2026-04-05"), refund_cols)
+
+
+def test_late_daily_mart_matches_batch_mart(spark, small, tmp_path):
+    chunks_dir = tmp_path / "chunks"
+    land_in_chunks(small, chunks_dir, chunks=2)
+    job = jobs.late_updates_stream(
+        spark, small, state_dir=str(tmp_path / "state"), files_per_trigger=1, deliveries_path=str(chunks_dir)
+    )
+    stg = staging.stg_events(job.raw.raw_before())
+    full = marts.daily_revenue(models.fct_orders(stg, "2026-04-05"), models.fct_refunds(stg, "2026-04-05"), job.customers, LOCAL_TZ)
+    got = job.current_daily()
+    # Every day the stream touched equals the full rebuild's row for that day.
+    assert got.count() > 0
+    assert rows_of(got) == rows_of(full.join(got.select("day"), "day", "left_semi"))

@@ -293,3 +293,13 @@ def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The session table kept current while late events stream in."""
     return late_updates_stream(spark, tables_dir).current_sessions()
+
+
+def stream_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order facts kept current by the late-update stream: latest-loaded event per order."""
+    return late_updates_stream(spark, tables_dir).current_orders()
+
+
+def stream_daily_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue mart rows the late-update stream rebuilt, latest per local day."""
+    return late_updates_stream(spark, tables_dir).current_daily()
