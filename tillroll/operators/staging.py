@@ -1,9 +1,9 @@
 """Typed staging of the raw event table and its order lines.
 
 The raw table keeps four typed envelope columns and a JSON ``payload``.  The
-payload is parsed once per row into a Variant; every field is then read from
-that Variant as text, and numbers go through ``safe_numeric`` so that drifted
-values (``"USD 42.00"``) become null instead of failing the job.
+payload is parsed once per row into a struct holding each field's JSON text,
+and numbers go through ``safe_numeric`` so that drifted values (``"USD 42.00"``)
+become null instead of failing the job.
 """
 
 from __future__ import annotations
@@ -38,18 +38,30 @@ def json_array_text(text):
     return F.when(F.try_variant_get(parsed, "$", "array<variant>").isNotNull(), text)
 
 
+# Every payload field the staged view reads, each as its JSON text.
+PAYLOAD_FIELDS = [
+    *TEXT_FIELDS, "quantity", "unit_price", "order_id", "amount", "currency", "items",
+    "refund_amount", "reason", "schema_version",
+]
+PAYLOAD_TEXT_SCHEMA = "struct<" + ", ".join(f"`{c}`: string" for c in PAYLOAD_FIELDS) + ">"
+
+
 def stg_events(raw: DataFrame) -> DataFrame:
     """Typed view of the raw events: envelope plus payload fields; bad numbers become null.
 
-    Unknown payload keys are ignored; no text is trimmed or case-folded.
+    The payload is parsed once into a struct of texts (a JSON string's characters,
+    a number's literal, an object's JSON); a malformed payload gives nulls.  Unknown
+    payload keys are ignored; no text is trimmed or case-folded.
     """
-    v = F.try_parse_json("payload")
+    parsed = raw.select(
+        "event_id", "event_type", "event_time", "sent_at", "loaded_at", "batch_id",
+        F.from_json("payload", PAYLOAD_TEXT_SCHEMA).alias("_p"),
+    )
 
     def txt(name):
-        return payload_text(v, name)
+        return F.col(f"_p.{name}")
 
-    sv_text = txt("schema_version")
-    return raw.select(
+    return parsed.select(
         "event_id", "event_type", "event_time", "sent_at", "loaded_at", "batch_id",
         *[txt(c).alias(c) for c in TEXT_FIELDS],
         round_half_up_int(safe_numeric(txt("quantity"))).alias("quantity"),
@@ -60,7 +72,7 @@ def stg_events(raw: DataFrame) -> DataFrame:
         json_array_text(txt("items")).alias("items"),
         safe_numeric(txt("refund_amount")).alias("refund_amount"),
         txt("reason").alias("reason"),
-        round_half_up_int(sv_text.try_cast("decimal(38,6)")).alias("schema_version"),
+        round_half_up_int(txt("schema_version").try_cast("decimal(38,6)")).alias("schema_version"),
     )
 
 
