@@ -9,6 +9,7 @@ that is simply run again from the same cursor and converges to the same tables.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -242,15 +243,31 @@ def load_window(wh: Warehouse, s: Store, batch_id: str, loaded_at=None) -> dict:
     start, end = ingest.window_of(batch_id)
     loaded_at = loaded_at or end + ingest.LOAD_DELAY
     window = ingest.delivery_window(s.table("deliveries"), start, end)
-    rows_in_file = window.count()
-    new = ingest.load_events(window, wh.read("raw_events"), batch_id, loaded_at)
-    wh.append("raw_events", new)
-    inserted = wh.spark.read.parquet(wh.tables["raw_events"][-1]).count()
-
     t0, t1 = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     in_window = (F.col("delivered_at") > t0) & (F.col("delivered_at") <= t1)
-    wh.replace("customers", ingest.merge_customers(wh.read("customers"), s.table("shoppers").filter(in_window), models.upsert_customers))
-    wh.replace("products", ingest.merge_products(wh.read("products"), s.table("catalog").filter(in_window), models.upsert_products))
+
+    def load_raw() -> tuple[int, int]:
+        rows = window.count()
+        new = ingest.load_events(window, wh.read("raw_events"), batch_id, loaded_at)
+        wh.append("raw_events", new)
+        return rows, wh.spark.read.parquet(wh.tables["raw_events"][-1]).count()
+
+    def load_customers() -> None:
+        feed = s.table("shoppers").filter(in_window)
+        wh.replace("customers", ingest.merge_customers(wh.read("customers"), feed, models.upsert_customers))
+
+    def load_products() -> None:
+        feed = s.table("catalog").filter(in_window)
+        wh.replace("products", ingest.merge_products(wh.read("products"), feed, models.upsert_products))
+
+    # The three tables are independent: their Spark jobs run concurrently.  The
+    # manifest and then the cursor are written only after all three committed.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        raw_job = pool.submit(load_raw)
+        dims = [pool.submit(load_customers), pool.submit(load_products)]
+        rows_in_file, inserted = raw_job.result()
+        for d in dims:
+            d.result()
 
     entry = wh.spark.createDataFrame(
         [(batch_id, start, end, rows_in_file, inserted, rows_in_file - inserted, loaded_at)],

@@ -9,6 +9,7 @@ instead of re-running the lineage that built it.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -209,41 +210,76 @@ MODEL_ATTRS = {
 BUILD_SCHEMA = "position int, model string, status string, rows bigint, tests_run int, tests_failed int, error_tests_failed int"
 
 
+def model_levels(parents: dict[str, list[str]] = MODEL_PARENTS) -> list[list[str]]:
+    """Models grouped by depth: each level's inputs all lie in earlier levels."""
+    depth: dict[str, int] = {}
+    for name, ps in parents.items():
+        depth[name] = 1 + max((depth[p] for p in ps), default=-1)
+    return [[n for n in parents if depth[n] == d] for d in range(max(depth.values()) + 1)]
+
+
 def build_all(s: Store, wh: Warehouse) -> tuple[list[tuple], DataFrame | None]:
     """Build every model in dependency order, each written and then tested.
 
-    A model whose error test fails is kept as written but marks every model below
-    it as skipped.  Relationship tests wait until their parent model is built.
-    Returns one status tuple per model and the check rows of all tests run.
+    Models of one level do not depend on each other, so they are written by
+    concurrent Spark jobs (submitted from a few driver threads) and tested in one
+    suite.  A model whose error test fails is kept as written but marks every
+    model below it as skipped.  Relationship tests wait until their parent model
+    is built.  Returns one status tuple per model, in build order, and the check
+    rows of all tests run.
     """
+    position = {name: i for i, name in enumerate(MODEL_PARENTS, start=1)}
     built: dict[str, DataFrame] = {}
     blocked: set[str] = set()
-    statuses, results, pending = [], [], []
-    for pos, (name, parents) in enumerate(MODEL_PARENTS.items(), start=1):
-        if any(p in blocked for p in parents):
-            blocked.add(name)
-            statuses.append((pos, name, "skipped", None, 0, 0, 0))
-            continue
+    statuses: dict[str, tuple] = {}
+    results, pending = [], []
+    tallies: dict[str, list[int]] = {}
+    row_counts: dict[str, int] = {}
+
+    def publish(name: str) -> tuple[str, DataFrame, int]:
         df = getattr(s, MODEL_ATTRS[name])
         if name != "raw_events":
             df = wh.replace(name, df)
-            s.__dict__[MODEL_ATTRS[name]] = df
-        built[name] = df
-        tests = [t for t in quality.MODEL_TESTS if t.model == name]
+        return name, df, df.count()
+
+    for level in model_levels():
+        todo = []
+        for name in level:
+            if any(p in blocked for p in MODEL_PARENTS[name]):
+                blocked.add(name)
+                statuses[name] = (position[name], name, "skipped", None, 0, 0, 0)
+            else:
+                todo.append(name)
+        with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+            published = list(pool.map(publish, todo))
+        counts = {}
+        for name, df, n in published:
+            built[name] = df
+            counts[name] = n
+            if name != "raw_events":
+                s.__dict__[MODEL_ATTRS[name]] = df
+        tests = [t for t in quality.MODEL_TESTS if t.model in todo]
         now = [t for t in tests if t.parent is None or t.parent in built]
         pending += [t for t in tests if t not in now]
         ready = [t for t in pending if t.parent in built and t.model in built]
         pending = [t for t in pending if t not in ready]
-        rows = quality.model_test_suite(built, now + ready).collect() if now or ready else []
+        run = now + ready
+        rows = quality.model_test_suite(built, run).collect() if run else []
         results += rows
-        mine = [r for r, t in zip(rows, now + ready) if t.model == name]
-        errors = sum(1 for r in mine if r["status"] == "fail")
-        if errors:
-            blocked.add(name)
-        statuses.append((pos, name, "failed" if errors else "built", df.count(), len(mine),
-                         sum(1 for r in mine if not r["success"]), errors))
+        for r, t in zip(rows, run):
+            tally = tallies.setdefault(t.model, [0, 0, 0])
+            tally[0] += 1
+            tally[1] += 0 if r["success"] else 1
+            tally[2] += 1 if r["status"] == "fail" else 0
+        for name in todo:
+            if tallies.get(name, [0, 0, 0])[2]:
+                blocked.add(name)
+            row_counts[name] = counts[name]
+    for name in row_counts:
+        run_n, failed_n, errors = tallies.get(name, [0, 0, 0])
+        statuses[name] = (position[name], name, "failed" if errors else "built", row_counts[name], run_n, failed_n, errors)
     checks_df = s.spark.createDataFrame(results) if results else None
-    return statuses, checks_df
+    return sorted(statuses.values()), checks_df
 
 
 def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 Parquet cannot be rewritten in place while it is being read, so every write
 goes to a new generation folder and the table then points at it.  A table
 may start from an existing dataset (``attach``) without copying it; appends
-add generations beside it.  Every write is a committed Spark job, so a
+add generations beside it.  Different tables may be written from several
+driver threads at once.  Every write is a committed Spark job, so a
 re-run after a lost executor or a failed step starts from committed data.
 """
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ class Warehouse:
     tables: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, object] = field(default_factory=dict)
     _seq: int = 0
+    _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     @classmethod
     def create(cls, spark: SparkSession, purpose: str = "warehouse") -> "Warehouse":
@@ -43,8 +46,9 @@ class Warehouse:
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
 
     def _next_path(self, name: str) -> str:
-        self._seq += 1
-        return f"{self.root}/{name}/gen={self._seq:06d}"
+        with self._lock:
+            self._seq += 1
+            return f"{self.root}/{name}/gen={self._seq:06d}"
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         path = self._next_path(name)
