@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from tillroll.operators import incremental, models, staging
 from tillroll.plans.store import Store
-from tillroll.plans.upkeep import MODEL_PARENTS, build_all, model_levels
+from tillroll.plans.graph import MODEL_PARENTS, model_levels
+from tillroll.plans.upkeep import build_all
 from tillroll.sources.warehouse import Warehouse
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import ingest, quality
 from tillroll.plans.store import Store
+from tillroll.plans.graph import publish_models
 
 RECON_BATCH = "20260315T120000Z"
 CHECK_BATCH = "20260329T003000Z"
@@ -78,8 +79,10 @@ def unexpected_sample(spark: SparkSession, tables_dir: str, n: int = quality.SAM
 
 
 def model_test_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All model tests as check rows."""
-    return quality.model_test_suite(Store(spark, tables_dir).models)
+    """All model tests as check rows, run over the models as written tables (each model is
+    computed once instead of once per test that reads it)."""
+    s = Store(spark, tables_dir)
+    return quality.model_test_suite(publish_models(s, s.warehouse))
 
 
 def mart_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tillroll.operators.staging import STG_COLUMNS
 from tillroll.operators.stats import exact_percentiles
 from tillroll.plans import checks
 from tillroll.plans.loading import load_window, open_warehouse, start_dimensions
+from tillroll.plans.graph import MODEL_ATTRS, MODEL_PARENTS, model_levels
 from tillroll.plans.store import DEFAULT_AS_OF, Store
 from tillroll.sources.warehouse import Warehouse
 
@@ -179,45 +180,9 @@ def orders_published(spark: SparkSession, tables_dir: str, started_at=RUN_START)
 # ---------------------------------------------------------------- building the models
 
 
-# Each model's inputs, in build order.  Names are those the model tests use.
-MODEL_PARENTS = {
-    "raw_events": [],
-    "stg_events": ["raw_events"],
-    "stg_customers": [],
-    "stg_products": [],
-    "int_sessions": ["stg_events"],
-    "int_order_items": ["stg_events"],
-    "fct_orders": ["stg_events"],
-    "fct_refunds": ["stg_events"],
-    "dim_customers": ["stg_customers", "int_sessions", "fct_orders"],
-    "dim_products": ["stg_products"],
-    "mart_daily_revenue": ["fct_orders", "fct_refunds", "stg_customers"],
-    "mart_conversion_funnel": ["int_sessions"],
-    "mart_cohort_retention": ["int_sessions"],
-    "mart_top_products": ["int_order_items", "fct_orders", "dim_products"],
-    "mart_refund_rate": ["fct_orders", "fct_refunds", "int_order_items", "dim_products"],
-}
-
-# The store attribute that computes each model.
-MODEL_ATTRS = {
-    "raw_events": "raw", "stg_events": "stg", "stg_customers": "customers", "stg_products": "products",
-    "int_sessions": "sessions", "int_order_items": "items", "fct_orders": "orders", "fct_refunds": "refunds",
-    "dim_customers": "dim_customers", "dim_products": "dim_products", "mart_daily_revenue": "daily_revenue",
-    "mart_conversion_funnel": "funnel", "mart_cohort_retention": "cohorts", "mart_top_products": "top_products",
-    "mart_refund_rate": "refund_rate",
-}
-
 BUILD_SCHEMA = "position int, model string, status string, rows bigint, tests_run int, tests_failed int, error_tests_failed int"
 
 
-def model_levels(parents: dict[str, list[str]] = MODEL_PARENTS) -> list[list[str]]:
-    """Models grouped by depth: each level's inputs all lie in earlier levels."""
-    depth: dict[str, int] = {}
-    for name, ps in parents.items():
-        depth[name] = 1 + max((depth[p] for p in ps), default=-1)
-    return [[n for n in parents if depth[n] == d] for d in range(max(depth.values()) + 1)]
-
-
 def build_all(s: Store, wh: Warehouse) -> tuple[list[tuple], DataFrame | None]:
     """Build every model in dependency order, each written and then tested.
 
