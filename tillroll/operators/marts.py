@@ -214,3 +214,34 @@ def basket_totals(items: DataFrame, promotions: DataFrame, tz: str) -> DataFrame
         shipping.cast(MONEY).alias("shipping"),
         F.round(total, 2).cast(MONEY).alias("total"),
     )
+
+
+# Reference SQL (DuckDB dialect) of the daily revenue mart over the order and refund
+# fact statements and the landed customer feed; tests compare it with the mart.
+def daily_revenue_sql(orders_sql: str, refunds_sql: str, tz: str = "America/New_York") -> str:
+    return f"""
+WITH o AS ({orders_sql}), r AS ({refunds_sql}),
+od AS (SELECT *, CAST(timezone('{tz}', order_time) AS DATE) AS day FROM o),
+per_day AS (SELECT day, count(*) AS orders, sum(amount) AS gross, count(DISTINCT customer_id) AS customers
+            FROM od GROUP BY day),
+earliest AS (SELECT customer_id, min(order_time) AS t FROM od WHERE customer_id IS NOT NULL GROUP BY 1),
+firsts AS (SELECT od.day, count(*) AS first_orders
+           FROM od JOIN earliest e ON od.customer_id = e.customer_id AND od.order_time = e.t
+           WHERE od.customer_id IN (SELECT customer_id FROM shoppers)
+           GROUP BY od.day),
+rd AS (SELECT CAST(timezone('{tz}', refund_time) AS DATE) AS day, count(*) AS refunds,
+              sum(refund_amount) AS refunded
+       FROM r GROUP BY 1)
+SELECT coalesce(p.day, rd.day) AS day,
+       coalesce(p.orders, 0) AS orders,
+       coalesce(p.gross, 0) AS gross_revenue,
+       coalesce(rd.refunds, 0) AS refunds,
+       coalesce(rd.refunded, 0) AS refunded_amount,
+       coalesce(p.gross, 0) - coalesce(rd.refunded, 0) AS net_revenue,
+       round(CAST(p.gross AS DOUBLE) / nullif(p.orders, 0), 2) AS avg_order_value,
+       coalesce(p.customers, 0) AS customers,
+       coalesce(f.first_orders, 0) AS first_orders
+FROM per_day p
+FULL OUTER JOIN rd ON p.day = rd.day
+LEFT JOIN firsts f ON f.day = coalesce(p.day, rd.day)
+"""
