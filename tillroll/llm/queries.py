@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, licenses, mixing, ppm, quality, toxicity
+from tillroll.llm import bpe, licenses, mixing, pii, ppm, quality, simhash, toxicity
 from tillroll.llm.labelled import labelled_sample, remainder
+from tillroll.session import run_dir
 from tillroll.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -57,3 +58,52 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of every document, learned from six sevenths of them."""
     scores = ppm.language_scores(read_table(spark, tables_dir, "documents"), remainder("doc_id", 7) != 2)
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = pii.with_spans(documents, pii.fit_spans(documents))
+    counts = [F.size(F.filter("tested", lambda s, k=k: s["kind_no"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(pii.TESTED)]
+    return found.select("doc_id", *counts, F.sha2(pii.span_list("tested"), 256).alias("base_sha256"), pii.span_list("spans").alias("spans"))
+
+
+def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a half-replaced copy of it, and how alike neighbours are.
+
+    ``n_close`` counts the other documents whose fingerprints differ in at most three bits, for every
+    twentieth id.
+    """
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    n = F.char_length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = F.concat(F.substring(F.col("text"), F.lit(1), n - half), F.substring(F.col("next_text"), F.lit(1), half))
+    both = simhash.with_successor(documents).select(
+        "range", "doc_id", "next_id", n.cast("long").alias("n_chars"), F.explode(F.array(F.struct(F.lit(0).alias("edit"), F.col("text")), F.struct(F.lit(1).alias("edit"), edited.alias("text")))).alias("v")
+    ).select("range", "doc_id", "next_id", "n_chars", "v.edit", "v.text", F.when(F.col("v.edit") == 1, F.sha2("v.text", 256)).alias("sha256"))
+    keys = ["range", "doc_id", "next_id", "n_chars", "edit", "sha256"]
+    path = run_dir(spark, "fingerprints")
+    simhash.fingerprints(both, keys, "text").drop("range").write.parquet(path)
+    made = spark.read.parquet(path)
+    own = made.where("edit = 0").select("doc_id", "next_id", "n_chars", "high", "low")
+    changed = made.where("edit = 1").select("doc_id", F.col("sha256").alias("edited_sha256"), F.col("high").alias("e_high"), F.col("low").alias("e_low"))
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("high").alias("n_high"), F.col("low").alias("n_low"))
+    index = own.groupBy("high", "low").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    asked = own.where("doc_id % 20 = 0").select(F.col("doc_id").alias("asked"), "high", "low").join(index, ["high", "low"])
+    near = simhash.near_fingerprints(asked.select("id", "high", "low").distinct(), index).join(index.select(F.col("id").alias("found"), "copies"), "found")
+    close = near.groupBy(F.col("query").alias("id")).agg(F.sum("copies").alias("others"))
+    close = asked.join(close, "id", "left").select(F.col("asked").alias("doc_id"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_close"))
+
+    def alike(prefix: str):
+        return 1 - simhash.differing([F.col("high"), F.col("low")], [F.col(prefix + "high"), F.col(prefix + "low")]) / 128
+
+    return own.join(changed, "doc_id").join(following, "next_id").join(close, "doc_id", "left").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        simhash.as_hex(F.col("high"), F.col("low")).alias("fingerprint"),
+        simhash.as_hex(F.col("e_high"), F.col("e_low")).alias("edited_fingerprint"),
+        alike("e_").alias("near_edited"),
+        alike("n_").alias("near_next"),
+        "n_close",
+    )
