@@ -172,3 +172,16 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
+
+
+def deduplicated(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` without all but one row of each group of near duplicates; see ``near_duplicates``.
+
+    The row with the smallest id stays.  Of rows alike in id and text one stays.
+    """
+    found = near_duplicates(documents.select("doc_id", "text"), width, percent)
+    gone = found.where(~F.col("kept")).select("doc_id").distinct()
+    if documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").head(1):
+        named = documents.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
+        documents = named.unionAll(documents.where("doc_id is null"))
+    return documents.join(gone, "doc_id", "left_anti").select(documents.columns)

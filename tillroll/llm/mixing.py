@@ -125,3 +125,14 @@ def mix(documents: DataFrame) -> DataFrame:
         .groupBy("source", "part")
         .applyInArrow(copies_of, "doc_id long, source string, size long, source_size long, target double, taken long, copies long")
     )
+
+
+def mixed(documents: DataFrame) -> DataFrame:
+    """``documents`` with each row as often as ``mix`` takes it, and not at all where that is 0.
+
+    Rows alike in id and source are taken equally often.
+    """
+    taken = mix(documents).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("copies").alias("_copies"))
+    wanted = taken.where("_copies > 0").withColumn("_copy", F.sequence(F.lit(1), F.col("_copies").cast("int")))
+    same = documents["doc_id"].eqNullSafe(F.col("_id")) & documents["source"].eqNullSafe(F.col("_source"))
+    return documents.join(wanted, same).withColumn("_copy", F.explode("_copy")).select(*[documents[c] for c in documents.columns])

@@ -91,6 +91,19 @@ def fit_quality(sample: DataFrame) -> CompressionModel:
     return fit_compression([t.encode() for t in rows["text"].to_pylist()], rows["label"].to_pylist())
 
 
+class Scorer:
+    """Scores of whole texts, null as empty."""
+
+    def __init__(self, model: CompressionModel) -> None:
+        self.measure, self.curve = Measure(model.good, model.bad), np.array(model.curve)
+
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        raw, at = joined_bytes(texts)
+        data = raw.tobytes()
+        x = np.array([self.measure(data[a:b]) for a, b in zip(at.tolist(), at[1:].tolist())])
+        return 1 / (1 + np.exp(-np.clip(self.curve[0] + x @ self.curve[1:], -35, 35)))
+
+
 def quality_scores(documents: DataFrame, model: CompressionModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of every row; the whole text counts.
 
@@ -99,13 +112,21 @@ def quality_scores(documents: DataFrame, model: CompressionModel) -> DataFrame:
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        measure, curve = Measure(model.good, model.bad), np.array(model.curve)
+        score = Scorer(model)
         for batch in batches:
             for part in slices(batch):
-                raw, at = joined_bytes(part["text"])
-                data = raw.tobytes()
-                x = np.array([measure(data[a:b]) for a, b in zip(at.tolist(), at[1:].tolist())])
-                p = 1 / (1 + np.exp(-np.clip(curve[0] + x @ curve[1:], -35, 35)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(p)], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(score(part["text"]))], ["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scored, "doc_id long, score double")
+
+
+def accepted(documents: DataFrame, model: CompressionModel, least: float) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose text scores ``least`` or more."""
+
+    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = Scorer(model)
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(score(part["text"]) >= least))
+
+    return documents.mapInArrow(passed, documents.schema)

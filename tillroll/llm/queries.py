@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, licenses, minhash, mixing, pii, ppm, quality, simhash, toxicity
+from tillroll.llm import bpe, covertree, licenses, minhash, mixing, pii, ppm, quality, simhash, toxicity
 from tillroll.llm.labelled import labelled_sample, remainder
 from tillroll.session import run_dir
 from tillroll.sources.tables import read_table
@@ -112,3 +112,8 @@ def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 of 100 three-word shingles."""
     return minhash.near_duplicates(read_table(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings at a cosine of 0.95 or more."""
+    return covertree.vector_groups(read_table(spark, tables_dir, "embeddings"), 0.95)
