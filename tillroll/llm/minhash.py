@@ -5,9 +5,9 @@ by one place gives the next coordinate of the signature, so two permutations ser
 Texts that agree in a band of coordinates share a bucket.
 
 Texts with equal sets are one node.  In each bucket all nodes are compared with its most central one,
-which links a group of copies at one comparison each.  Two nodes that are still apart can only be
-linked if their distances from that centre differ by less than the threshold distance (Jaccard
-distance is a metric), and all such pairs are compared too, so no link within a bucket is lost.
+which links a group of copies at one comparison each.  Of the pairs that are then still apart, the
+counts from those comparisons rule out most; all others are compared too, so no link within a bucket
+is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -118,10 +118,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     shared = spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     spread.join(shared, "bucket").write.parquet(f"{folder}/buckets")
     members = spark.read.parquet(f"{folder}/buckets")
-    # A text that others were copied from shares the large bucket in every band; its copies miss some.
+    # A text that others were copied from is in the large bucket of every band; its copies miss some.
     central = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    leaders = members.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("weight", -F.col("node"))).alias("leader"))
-    members.join(leaders, "bucket").select("bucket", "node", "leader").write.parquet(f"{folder}/led")
+    centres = members.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("weight", -F.col("node"))).alias("centre"))
+    members.join(centres, "bucket").select("bucket", "node", "centre").write.parquet(f"{folder}/led")
     led = spark.read.parquet(f"{folder}/led")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,38 +132,45 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                 yield pa.RecordBatch.from_arrays([part["doc_id"], listed], ["node", "shingles"])
 
     wanted = led.select(F.col("node").alias("doc_id")).distinct()
-    docs.where("text is not null").join(wanted, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(sets, "node long, shingles array<long>").write.parquet(f"{folder}/sets")
+    docs.where("text is not null").join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(sets, "node long, shingles array<long>").write.parquet(f"{folder}/sets")
     stored = spark.read.parquet(f"{folder}/sets")
 
-    def compared(pairs: DataFrame, name: str) -> DataFrame:
-        """``pairs`` (a, b) with the sizes of their intersection and union."""
+    def compared(pairs: DataFrame, name: str, *more: Column) -> DataFrame:
+        """``pairs`` (a, b) with their set sizes and how much the sets have in common."""
         left, right = [stored.select(F.col("node").alias(s), F.col("shingles").alias(f"{s}_set")) for s in "ab"]
-        common = F.size(F.array_intersect("a_set", "b_set"))
         both = pairs.join(left, "a").join(right, "b")
-        both.select("a", "b", common.alias("common"), (F.size("a_set") + F.size("b_set") - common).alias("all")).write.parquet(f"{folder}/{name}")
+        common = F.size(F.array_intersect("a_set", "b_set")).alias("common")
+        both.select("a", "b", common, F.size("a_set").alias("a_size"), F.size("b_set").alias("b_size"), *more).write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    linked = f"100L * common >= {percent}L * all"
-    first = compared(led.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), "to-leaders")
+    linked = f"100L * common >= {percent}L * (a_size + b_size - common)"
+    # Two sets are linked if they have at least this in common.
+    needed = f"ceil({percent}D * (a.size + b.size) / {100 + percent} - 1e-9)"
+    first = compared(led.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), "to-centres", F.array_except("a_set", "b_set").alias("own"))
     groups = connected_components(first.where(linked).select("a", "b"))
 
-    # What is left: pairs of one bucket in different groups, at distances from its leader that allow a link.
-    placed = (
-        led.join(first.select(F.col("a").alias("node"), F.col("b").alias("leader"), (1 - F.col("common") / F.col("all")).alias("away")), ["node", "leader"], "left")
-        .join(groups.withColumnRenamed("id", "node"), "node", "left")
-        .select("bucket", "node", "leader", F.coalesce("away", F.lit(0.0)).alias("away"), F.coalesce("component", "node").alias("component"))
+    # What is left: pairs around one centre that are in different groups.  They have in common at most what
+    # the smaller part shares with the centre, and shingles that the centre lacks.  So either the first is
+    # enough, or they meet in one of the second.
+    placed = first.select(F.col("b").alias("centre"), F.col("a").alias("node"), "common", F.col("a_size").alias("size"), "own").join(
+        groups.select(F.col("id").alias("node"), "component"), "node", "left"
     )
-    placed.write.parquet(f"{folder}/placed")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    main = groups.select(F.col("id").alias("centre"), F.col("component").alias("main"))
+    placed.join(main, "centre", "left").withColumn("apart", F.col("component") != F.coalesce("main", "centre")).drop("main").write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.when(F.col("node") == F.col("leader"), F.col("component"))).alias("main")).where("low != high")
-    rest = placed.join(apart.select("bucket", "main"), "bucket").where("node != leader")
-    one = rest.where("component != main").select("bucket", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("away").alias("da"))
-    other = rest.select("bucket", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("away").alias("db"))
-    reach = 1 - percent / 100 + 1e-9
-    close = one.join(other, "bucket").where((F.col("ca") != F.col("cb")) & (F.abs(F.col("da") - F.col("db")) <= reach))
-    second = compared(close.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "left-over")
+    slim = placed.drop("own")
+    apart = F.expr("a.component != b.component")
+    enough = slim.where("apart").alias("a").join(slim.alias("b"), "centre").where(apart & F.expr(f"least(a.common, b.common) >= {needed}"))
+    single = placed.withColumn("own", F.explode("own"))
+    met = single.where("apart").alias("a").join(single.alias("b"), ["centre", "own"]).where(apart)
+    sides = [F.expr("greatest(a.node, b.node)").alias("a"), F.expr("least(a.node, b.node)").alias("b")]
+    missing = F.expr(f"{needed} - least(a.common, b.common)").alias("missing")
+    often = met.select("centre", F.col("a.node").alias("x"), F.col("b.node").alias("y"), missing, *sides).groupBy("centre", "x", "y", "a", "b", "missing").count()
+    close = enough.select(*sides).unionAll(often.where("count >= missing").select("a", "b"))
+    second = compared(close.distinct(), "left-over")
     if second.where(linked).head(1):
-        groups = connected_components(first.unionAll(second).where(linked).select("a", "b"))
+        groups = connected_components(first.drop("own").unionAll(second).where(linked).select("a", "b"))
 
     named = nodes.select("d1", "d2", "node").join(groups.withColumnRenamed("id", "node"), "node", "left").select("d1", "d2", F.coalesce("component", "node").alias("component"))
     return (
