@@ -10,12 +10,14 @@ leaves is carried to the next smaller one, so that a source's total stays close
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.text import slices, word_counts
 from tillroll.session import run_dir
 
 #: Sources in code-point order, null last, take these weights in turn.
@@ -99,10 +101,15 @@ def mix(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     path = run_dir(spark, "sizes")
-    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    documents.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"), F.coalesce(words, F.lit(0)).cast("long").alias("size"), F.lit(1.0).alias("start")
-    ).write.parquet(path)
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                size = word_counts(part["text"]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["source"], pa.array(size), pa.array(np.ones(len(size)))], ["doc_id", "source", "size", "start"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"))
+    texts.mapInArrow(measured, "doc_id long, source string, size long, start double").write.parquet(path)
     sized = spark.read.parquet(path)
     sums = {s: (size, rows) for s, size, rows in sized.groupBy("source").agg(F.sum("size"), F.count("*")).collect()}
     wanted = targets({s: size for s, (size, _) in sums.items()})

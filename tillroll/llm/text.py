@@ -73,6 +73,17 @@ def words_of(texts: pa.Array, table: np.ndarray = SPACED) -> tuple[pa.Array, np.
     return words, offsets
 
 
+def word_counts(texts: pa.Array) -> np.ndarray:
+    """Number of words between white space in each text."""
+    raw, at = joined_bytes(texts)
+    inside = SPACED[raw] != 32
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1]
+    first = at[:-1][at[:-1] < at[1:]]
+    starts[first] = inside[first]
+    return np.diff(np.searchsorted(np.flatnonzero(starts), at))
+
+
 def sums_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive offsets; 0 for an empty stretch."""
     out = np.zeros(len(offsets) - 1, dtype=np.float64)
