@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from tillroll.operators import incremental, models, staging
-from tillroll.plans.store import Store
+from tillroll.plans import upkeep
 from tillroll.plans.graph import MODEL_PARENTS, model_levels
+from tillroll.plans.store import Store
 from tillroll.plans.upkeep import build_all
 from tillroll.sources.warehouse import Warehouse
 
@@ -51,3 +52,13 @@ def test_incremental_equals_full_rebuild(spark, small):
     cols = ["order_id", "order_event_id", "amount", "_source_loaded_at"]
     assert rows_of(orders, cols) == rows_of(models.fct_orders(stg, "2026-04-05"), cols)
     assert rows_of(sessions) == rows_of(models.sessions(stg).select(*sessions.columns))
+
+
+def test_retention_takes_check_results_along_with_their_run(spark):
+    wh = Warehouse.create(spark, "retention-test")
+    wh.replace("run_log", spark.sql("select 1L run_id, timestamp'2026-01-01' started_at union all select 2L, timestamp'2026-06-01'"))
+    wh.replace("check_results", spark.sql("select explode(array(1L, 1L, 2L)) run_id, 'c' check_name"))
+    wh.replace("int_sessions", spark.sql("select timestamp'2025-06-01' session_start union all select timestamp'2026-06-01'"))
+    report = upkeep.retention_pass(wh, "2026-06-10")
+    assert {r[0]: r[2] for r in report} == {"int_sessions": 1, "run_log": 1}
+    assert [r["run_id"] for r in wh.read("check_results").collect()] == [2]

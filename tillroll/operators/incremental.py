@@ -8,8 +8,6 @@ widens the table and old rows read null there.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,18 +71,6 @@ def retain(df: DataFrame, time_column: str, as_of, days: int) -> DataFrame:
     return df.filter(~expired(df, time_column, retention_cutoff(as_of, days)))
 
 
-def retention_report(tables: dict[str, tuple[DataFrame, str, int]], as_of) -> DataFrame:
-    """One row per table: its cutoff and how many rows retention deletes."""
-    out = None
-    for name, (df, col, days) in tables.items():
-        cutoff = retention_cutoff(as_of, days)
-        r = df.agg(F.count_if(expired(df, col, cutoff)).cast("bigint").alias("rows_deleted")).select(
-            F.lit(name).alias("table_name"), cutoff.alias("cutoff"), "rows_deleted"
-        )
-        out = r if out is None else out.unionByName(r)
-    return out
-
-
 def kept_runs(runs: DataFrame, as_of, run_days: int = RUN_DAYS) -> DataFrame:
     """Runs inside the run retention (``started_at >= as_of - run_days``)."""
     return runs.filter(F.col("started_at") >= retention_cutoff(as_of, run_days)).select("run_id")
@@ -98,7 +84,3 @@ def cascade(children: DataFrame, runs_kept: DataFrame) -> DataFrame:
 def manifest_retention(manifest: DataFrame, as_of, days: int = MANIFEST_DAYS) -> DataFrame:
     """Manifest rows whose window ended inside the retention."""
     return retain(manifest, "window_end", as_of, days)
-
-
-def day_span(days: int) -> timedelta:
-    return timedelta(days=days)

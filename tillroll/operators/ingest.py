@@ -44,10 +44,6 @@ def window_of(batch_id: str, minutes: int = WINDOW_MINUTES) -> tuple[datetime, d
     return end - timedelta(minutes=minutes), end
 
 
-def batch_id_for(end: datetime) -> str:
-    return end.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-
-
 def delivery_window(deliveries: DataFrame, start, end) -> DataFrame:
     """Rows delivered in ``(start, end]``, all copies and columns unchanged."""
     d = F.col("delivered_at")
@@ -121,11 +117,6 @@ def loadable(df: DataFrame) -> DataFrame:
     return df.filter(cond)
 
 
-def rejected(df: DataFrame) -> DataFrame:
-    """Rows the raw table refuses (a null event id, type or time)."""
-    return df.filter(F.col("event_id").isNull() | F.col("event_type").isNull() | F.col("event_time").isNull())
-
-
 def first_copies(packed: DataFrame, lead: list[str] | None = None) -> DataFrame:
     """One envelope per event id: the smallest ``(lead..., sent_at, event_time, event_type, payload)``.
 

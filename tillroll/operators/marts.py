@@ -23,8 +23,11 @@ def _money(c: Column) -> Column:
 
 
 def ratio_half_up(num: Column, den: Column, scale: int) -> Column:
-    """``num / den`` rounded half up to ``scale`` decimals, null when ``den`` is 0."""
-    exact = F.try_divide(num.cast("decimal(38,10)"), F.nullif(den, F.lit(0)).cast("decimal(38,10)"))
+    """Ratio of two counts rounded half up to ``scale`` decimals, null when ``den`` is 0.
+
+    Counts are taken as whole decimals, which leaves their quotient 18 digits after the point.
+    """
+    exact = F.try_divide(num.cast("decimal(19,0)"), F.nullif(den, F.lit(0)).cast("decimal(19,0)"))
     return F.round(exact, scale).cast("double")
 
 

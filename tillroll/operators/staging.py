@@ -55,22 +55,27 @@ def stg_events(raw: DataFrame) -> DataFrame:
     """
     parsed = raw.select(
         "event_id", "event_type", "event_time", "sent_at", "loaded_at", "batch_id",
-        F.from_json("payload", PAYLOAD_TEXT_SCHEMA).alias("_p"),
+        F.from_json("payload", PAYLOAD_TEXT_SCHEMA).alias("_p"), "payload",
     )
 
     def txt(name):
         return F.col(f"_p.{name}")
 
+    def number(name):
+        """The field's text; very large and very small numbers, which the struct spells with an exponent, in full."""
+        exact = payload_text(F.try_parse_json("payload"), name)
+        return F.when(txt(name).rlike(r"^-?[0-9.]+E-?[0-9]+$"), exact).otherwise(txt(name))
+
     return parsed.select(
         "event_id", "event_type", "event_time", "sent_at", "loaded_at", "batch_id",
         *[txt(c).alias(c) for c in TEXT_FIELDS],
-        round_half_up_int(safe_numeric(txt("quantity"))).alias("quantity"),
-        safe_numeric(txt("unit_price")).alias("unit_price"),
+        round_half_up_int(safe_numeric(number("quantity"), "decimal(38,18)")).alias("quantity"),
+        safe_numeric(number("unit_price")).alias("unit_price"),
         txt("order_id").alias("order_id"),
-        safe_numeric(txt("amount")).alias("amount"),
+        safe_numeric(number("amount")).alias("amount"),
         txt("currency").alias("currency"),
         json_array_text(txt("items")).alias("items"),
-        safe_numeric(txt("refund_amount")).alias("refund_amount"),
+        safe_numeric(number("refund_amount")).alias("refund_amount"),
         txt("reason").alias("reason"),
         round_half_up_int(txt("schema_version").try_cast("decimal(38,6)")).alias("schema_version"),
     )

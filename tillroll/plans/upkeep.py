@@ -90,6 +90,7 @@ RETENTION = {
     "fct_orders": ("order_time", incremental.FACT_DAYS),
     "fct_refunds": ("refund_time", incremental.FACT_DAYS),
     "sessions": ("session_start", incremental.FACT_DAYS),
+    "int_sessions": ("session_start", incremental.FACT_DAYS),
     "run_log": ("started_at", incremental.RUN_DAYS),
 }
 
@@ -99,7 +100,8 @@ REPORT_SCHEMA = "table_name string, cutoff timestamp, rows_deleted bigint"
 def retention_pass(wh: Warehouse, as_of) -> list[tuple]:
     """Rewrite every retained table of the warehouse without its expired rows.
 
-    Tables not yet in the warehouse are skipped; manifest rows go by window end.
+    Tables not yet in the warehouse are skipped; manifest rows go by window end,
+    and check results go with their run.
     Returns ``(table_name, cutoff, rows_deleted)`` per table, counted before the rewrite.
     """
     report = []
@@ -111,6 +113,8 @@ def retention_pass(wh: Warehouse, as_of) -> list[tuple]:
         row = df.agg(F.count_if(incremental.expired(df, column, cutoff)).alias("n"), cutoff.alias("c")).first()
         if row["n"]:
             wh.replace(name, incremental.retain(df, column, as_of, days))
+            if name == "run_log" and wh.exists("check_results"):
+                wh.replace("check_results", incremental.cascade(wh.read("check_results"), wh.read("run_log").select("run_id")))
         report.append((name, row["c"], int(row["n"])))
     if wh.exists("load_manifest"):
         wh.replace("load_manifest", incremental.manifest_retention(wh.read("load_manifest"), as_of))
@@ -270,6 +274,11 @@ def warehouse_bytes(wh: Warehouse) -> int:
     return int(files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
 
 
+def settled(results: DataFrame) -> DataFrame:
+    """A suite's few dozen results, evaluated now, so that its step is timed and its failure is the step's."""
+    return results.sparkSession.createDataFrame(results.collect(), results.schema)
+
+
 def run_batch(spark: SparkSession, tables_dir: str, batch_id: str = RUN_BATCH, trigger: str = "schedule") -> dict:
     """One run end to end over a copy-on-write warehouse started from the folder's tables.
 
@@ -296,13 +305,13 @@ def run_batch(spark: SparkSession, tables_dir: str, batch_id: str = RUN_BATCH, t
         clock = now
 
     try:
-        result_parts.append(checks.batch_suite(s, batch_id).select(*quality.RESULT_COLUMNS))
+        result_parts.append(settled(checks.batch_suite(s, batch_id).select(*quality.RESULT_COLUMNS)))
         lap("raw_checks")
         fresh = quality.source_freshness(wh.read("raw_events"), started_at)
-        result_parts.append(fresh.select(
+        result_parts.append(settled(fresh.select(
             "suite", "check_name", "severity", "success",
             quality.observed_json(age_minutes=quality._f(F.col("age_minutes")), state=F.col("state")).alias("observed"),
-        ))
+        )))
         lap("freshness")
         start_dimensions(wh, s, start)
         counts = load_window(wh, s, batch_id, loaded_at=started_at)
@@ -313,11 +322,11 @@ def run_batch(spark: SparkSession, tables_dir: str, batch_id: str = RUN_BATCH, t
         run_store.__dict__["products"] = wh.read("products")
         statuses, tests = build_all(run_store, wh)
         if tests is not None:
-            result_parts.append(tests.select(*quality.RESULT_COLUMNS))
+            result_parts.append(settled(tests.select(*quality.RESULT_COLUMNS)))
         lap("models")
         suite = quality.mart_suite(run_store.daily_revenue, run_store.funnel, run_store.cohorts,
                                    run_store.raw, run_store.orders, batch_id)
-        result_parts.append(suite.select(*quality.RESULT_COLUMNS))
+        result_parts.append(settled(suite.select(*quality.RESULT_COLUMNS)))
         lap("mart_checks")
         latency = latency_row(run_store.raw, batch_id, started_at + READY_DELAY)
         published = run_store.orders.filter(F.col("_source_loaded_at") >= F.lit(started_at).cast("timestamp")).count()

@@ -79,9 +79,3 @@ class Warehouse:
             if f.name not in have:
                 current = current.add(f.name, f.dataType, True)
         self.schemas[name] = current
-
-
-def materialize(spark: SparkSession, df: DataFrame, name: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish a model as a written table and return it read back."""
-    wh = warehouse or Warehouse.create(spark, name)
-    return wh.replace(name, df)
