@@ -6,8 +6,8 @@ Texts that agree in a band of coordinates share a bucket.
 
 Texts with equal sets are one node.  In each bucket all nodes are compared with its most central one,
 which links a group of copies at one comparison each.  Of the pairs that are then still apart, the
-counts from those comparisons rule out most; all others are compared too, so no link within a bucket
-is lost.
+counts from those comparisons and the rarest of their remaining shingles rule out most; all others are
+compared too, so no link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -151,7 +151,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     # What is left: pairs around one centre that are in different groups.  They have in common at most what
     # the smaller part shares with the centre, and shingles that the centre lacks.  So either the first is
-    # enough, or they meet in one of the second.
+    # enough, or they share some of the second.  A text that needs m of its n such shingles in common with
+    # any other one around the centre has a common one among its n - m + 1 rarest, so only those are joined.
     placed = first.select(F.col("b").alias("centre"), F.col("a").alias("node"), "common", F.col("a_size").alias("size"), "own").join(
         groups.select(F.col("id").alias("node"), "component"), "node", "left"
     )
@@ -160,14 +161,20 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     placed.join(main, "centre", "left").withColumn("apart", F.col("component") != F.coalesce("main", "centre")).drop("main").write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
     slim = placed.drop("own")
-    apart = F.expr("a.component != b.component")
-    enough = slim.where("apart").alias("a").join(slim.alias("b"), "centre").where(apart & F.expr(f"least(a.common, b.common) >= {needed}"))
+    apart = "a.component != b.component"
+    enough = slim.where("apart").alias("a").join(slim.alias("b"), "centre").where(f"{apart} and least(a.common, b.common) >= {needed}")
+    smallest = placed.groupBy("centre").agg(F.min("size").alias("smallest"))
     single = placed.withColumn("own", F.explode("own"))
-    met = single.where("apart").alias("a").join(single.alias("b"), ["centre", "own"]).where(apart)
+    shared = single.groupBy("centre", "own").agg(F.count("*").alias("n")).where("n > 1")
+    kept = slim.columns
+    ranked = single.join(shared, ["centre", "own"]).groupBy(kept).agg(F.array_sort(F.collect_list(F.struct("n", "own"))).alias("own"))
+    fewest = f"cast(ceil({percent}D * (size + greatest(smallest, {percent}D * size / 100)) / {100 + percent} - 1e-9) as int) - common"
+    ranked = ranked.join(smallest, "centre").withColumn("missing", F.expr(f"greatest(1, {fewest})")).where("size(own) >= missing")
+    rarest = ranked.select(*kept, F.explode(F.expr("slice(own, 1, size(own) - missing + 1)")).alias("rare")).select(*kept, "rare.own")
+    fits = f"{apart} and least(a.size - a.common, b.size - b.common) >= {needed} - least(a.common, b.common)"
+    met = rarest.where("apart").alias("a").join(rarest.alias("b"), ["centre", "own"]).where(fits)
     sides = [F.expr("greatest(a.node, b.node)").alias("a"), F.expr("least(a.node, b.node)").alias("b")]
-    missing = F.expr(f"{needed} - least(a.common, b.common)").alias("missing")
-    often = met.select("centre", F.col("a.node").alias("x"), F.col("b.node").alias("y"), missing, *sides).groupBy("centre", "x", "y", "a", "b", "missing").count()
-    close = enough.select(*sides).unionAll(often.where("count >= missing").select("a", "b"))
+    close = enough.select(*sides).unionAll(met.select(*sides))
     second = compared(close.distinct(), "left-over")
     if second.where(linked).head(1):
         groups = connected_components(first.drop("own").unionAll(second).where(linked).select("a", "b"))
