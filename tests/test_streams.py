@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import shutil
 import time
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -136,3 +137,21 @@ def test_late_daily_mart_matches_batch_mart(spark, small, tmp_path):
     # Every day the stream touched equals the full rebuild's row for that day.
     assert got.count() > 0
     assert rows_of(got) == rows_of(full.join(got.select("day"), "day", "left_semi"))
+    # Every other day still has the row it started with.
+    start = marts.daily_revenue(job.base_orders, job.base_refunds, job.customers, LOCAL_TZ)
+    assert rows_of(start.join(got.select("day"), "day", "left_anti")) == rows_of(full.join(got.select("day"), "day", "left_anti"))
+
+
+def test_days_changed_by_an_earlier_order_and_by_a_moved_one(spark):
+    schema = "order_id string, customer_id string, order_time timestamp"
+
+    def orders(*rows):
+        return spark.createDataFrame([(o, c, datetime(2026, 3, day, 18)) for o, c, day in rows], schema)
+
+    before = orders(("a", "ann", 10), ("b", "bob", 12), ("c", "cy", 20))
+    # An older order of ann arrives late, and a new version moves bob's order by a day.
+    new = orders(("d", "ann", 5), ("b", "bob", 13))
+    after = orders(("a", "ann", 10), ("d", "ann", 5), ("b", "bob", 13), ("c", "cy", 20))
+    refunds = spark.createDataFrame([(datetime(2026, 3, 25, 18),), (None,)], "refund_time timestamp")
+    days = steps.changed_days(before, after, new, refunds, LOCAL_TZ)
+    assert sorted(r["day"].day for r in days.collect()) == [5, 10, 12, 13, 25]

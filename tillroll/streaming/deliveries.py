@@ -206,3 +206,24 @@ FROM (
   WHERE event_type IN ('order_placed', 'refund_issued') AND event_time IS NOT NULL
   GROUP BY 1)
 """
+
+
+def changed_days(before: DataFrame, after: DataFrame, new_orders: DataFrame, new_refunds: DataFrame, tz: str) -> DataFrame:
+    """Local days whose revenue row may differ once new order versions and refunds are in.
+
+    ``before`` and ``after`` are all order facts without and with the new ones.  Besides the days of
+    the new rows, these are the days that replaced versions leave, and the old and new days of the
+    first order of every customer concerned.
+    """
+    ids = new_orders.select(F.col("order_id").alias("_id")).distinct()
+    replaced = before.join(ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi")
+    placed = new_orders.select("customer_id", "order_time").unionByName(replaced.select("customer_id", "order_time"))
+    concerned = placed.select("customer_id").distinct()
+    times = [placed.select("order_time"), new_refunds.select(F.col("refund_time").alias("order_time"))]
+    for orders in (before, after):
+        own = orders.select("customer_id", "order_time").join(concerned, "customer_id", "left_semi")
+        times.append(own.groupBy("customer_id").agg(F.min("order_time").alias("order_time")).select("order_time"))
+    every = times[0]
+    for more in times[1:]:
+        every = every.unionByName(more)
+    return every.select(local_day("order_time", tz).alias("day")).where("day is not null").distinct()

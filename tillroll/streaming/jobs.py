@@ -25,7 +25,6 @@ from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.functions.columns import local_day
 from tillroll.functions.vocab import LOCAL_TZ
@@ -197,7 +196,7 @@ class LateUpdates:
     and each micro-batch writes the rollup of only the rows it inserted.  The
     current session table merges the session rollups; the current order facts
     keep the latest-loaded version of each order; refunds are appended.  The
-    daily mart is rebuilt for the local days the micro-batch touched.
+    daily mart is rebuilt for the local days the micro-batch changed.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str, tz: str = LOCAL_TZ):
@@ -231,10 +230,10 @@ class LateUpdates:
         return self.base_refunds.unionByName(parts)
 
     def current_daily(self) -> DataFrame:
-        """Latest rebuilt row of each day (days never touched by the stream are not listed)."""
+        """Latest rebuilt row of each day (days that the stream never changed, or left empty, are not listed)."""
         d = self.daily.read()
         cols = [c for c in d.columns if c != "epoch"]
-        return models.latest_per_key(d, "day", ["epoch"], ["epoch", *cols]).select(*cols)
+        return models.latest_per_key(d, "day", ["epoch"], ["epoch", *cols]).select(*cols).where("orders is not null")
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
         inserted = self.raw.load(batch, epoch)
@@ -243,14 +242,11 @@ class LateUpdates:
         self.sessions.write(models.sessions(stg), epoch)
         new_orders = self.orders.write(models.fct_orders(stg, as_of), epoch)
         new_refunds = self.refunds.write(models.fct_refunds(stg, as_of), epoch)
-        days = (
-            new_orders.select(local_day("order_time", self.tz).alias("day"))
-            .unionByName(new_refunds.select(local_day("refund_time", self.tz).alias("day")))
-            .distinct()
-        )
-        mart = marts.daily_revenue(
-            self.current_orders(epoch), self.current_refunds(epoch), self.customers, self.tz
-        ).join(F.broadcast(days), "day", "left_semi")
+        orders = self.current_orders(epoch)
+        days = steps.changed_days(self.current_orders(epoch - 1), orders, new_orders, new_refunds, self.tz)
+        mart = marts.daily_revenue(orders, self.current_refunds(epoch), self.customers, self.tz)
+        # A day that lost its last order has no row in the mart; it is stored without values.
+        mart = days.join(mart, "day", "left").select(*mart.columns)
         self.daily.write(mart, epoch)
 
 
