@@ -2,17 +2,13 @@
 
 Every training text's bytes are counted under the contexts of up to four bytes before them.  A context
 escapes to the next shorter one by how many different symbols followed it, and symbols that it has
-seen are excluded there.  Contexts that hold at least ``CONTEXT_SHARE`` of all training bytes make up
-the trie, so it has at most 1 / CONTEXT_SHARE contexts of each length whatever the corpus; rarer
-contexts are predicted from their suffix.  With all probabilities fixed, the trie becomes a table with
-one step for each byte.
+seen are excluded there.  Every context counts, however rare, so the model grows with the corpus.  It
+stays a distributed table, and each block of texts receives the probabilities of its own byte runs only.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +20,10 @@ from tillroll.llm.text import joined_bytes, slices, sums_by_text, words_of
 from tillroll.session import run_dir
 
 LONGEST_CONTEXT = 4
-CONTEXT_SHARE = 2e-5
 #: Stands before each text (as its first context) and after it (as its last symbol); UTF-8 has no such byte.
 EDGE = 0xFF
 #: Text that one task scores at a time.
 BLOCK_BYTES = 16 << 20
-LANES = 4096
 
 
 def edged(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,109 +37,62 @@ def edged(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return stream, start, start + size + 1
 
 
-def count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (context, symbol) runs of all texts as integers, with their counts."""
+def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol of all texts with the context before it, as one integer, and the n + 1 offsets at which texts start."""
     stream, start, end = edged(texts)
     wanted = np.zeros(len(stream) + 1, np.int8)
     wanted[start], wanted[end] = 1, -1
     keys = np.zeros(len(stream) - LONGEST_CONTEXT, np.int64)
     for i in range(LONGEST_CONTEXT + 1):
         keys = (keys << 8) | stream[i : len(stream) - LONGEST_CONTEXT + i]
-    keys = np.sort(keys[np.cumsum(wanted[:-1])[LONGEST_CONTEXT:] > 0])
+    return keys[np.cumsum(wanted[:-1])[LONGEST_CONTEXT:] > 0], np.append(0, np.cumsum(end - start))
+
+
+def summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``grams`` in order, with the sums of their ``n``."""
+    order = np.argsort(grams, kind="stable")
+    grams, n = grams[order], n[order]
+    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.empty(0, np.int64)
+    return grams[first], np.add.reduceat(n, first) if len(grams) else n
+
+
+def count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (context, symbol) runs of all texts as integers, with their counts."""
+    keys = np.sort(grams_of(texts)[0])
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
     return keys[first], np.diff(np.append(first, len(keys)))
 
 
-def gram_counts(texts: DataFrame, total: int) -> pa.Table:
-    """Counts of (length, gram) for every context that holds its share of the ``total`` symbols."""
+def gram_scores(counts: DataFrame) -> DataFrame:
+    """log10 probability (``log10``) of the last byte of each distinct ``gram`` after the bytes before it.
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                g, c = count_grams(part["text"])
-                joined = np.concatenate([grams, g])
-                order = np.argsort(joined, kind="stable")
-                joined, weight = joined[order], np.concatenate([counts, c])[order]
-                first = np.flatnonzero(np.concatenate([[True], joined[1:] != joined[:-1]]))
-                grams, counts = joined[first], np.add.reduceat(weight, first)
-        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
-
-    longest = texts.select("text").mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    masks = F.array(*[F.struct(F.lit(k).alias("length"), F.lit((1 << 8 * (k + 1)) - 1).cast("long").alias("mask")) for k in range(LONGEST_CONTEXT + 1)])
-    by_length = (
-        longest.select("gram", "n", F.explode(masks).alias("m"))
-        .groupBy(F.col("m.length").alias("length"), F.col("gram").bitwiseAND(F.col("m.mask")).alias("gram"))
-        .agg(F.sum("n").alias("n"))
-    )
-    context = Window.partitionBy("length", F.shiftright("gram", 8))
-    return by_length.withColumn("all", F.sum("n").over(context)).where(F.col("all") >= CONTEXT_SHARE * total).drop("all").toArrow()
-
-
-@dataclass(frozen=True)
-class ByteModel:
-    """For each context (row) and symbol (column): log10 probability and the context after it."""
-
-    column: np.ndarray
-    log10: np.ndarray
-    following: np.ndarray
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """log10 probability of each text, its end included."""
-        stream, start, end = edged(texts)
-        symbols = self.column[stream]
-        steps = -(-len(symbols) // LANES)
-        padded = np.full(LONGEST_CONTEXT + steps * LANES, self.column[EDGE], symbols.dtype)
-        padded[LONGEST_CONTEXT : LONGEST_CONTEXT + len(symbols)] = symbols
-        state, width = np.zeros(LANES, np.int64), self.log10.shape[1]
-        flat, following = self.log10.ravel(), self.following.ravel()
-        first = np.arange(LANES) * steps
-        out = np.empty((steps, LANES), np.float32)
-        for i in range(steps + LONGEST_CONTEXT):  # each lane first reads the context before its part
-            cell = state * width + padded[first + i]
-            if i >= LONGEST_CONTEXT:
-                out[i - LONGEST_CONTEXT] = flat[cell]
-            state = following[cell]
-        by_symbol = out.T.ravel()[: len(symbols)].astype(np.float64)
-        bounds = np.column_stack([start, end]).ravel()
-        return np.add.reduceat(by_symbol, bounds)[::2] if len(texts) else np.empty(0)
-
-
-def build_model(length: np.ndarray, gram: np.ndarray, n: np.ndarray) -> ByteModel:
-    """Probabilities with escapes and exclusions for all kept contexts; without counts every byte is alike."""
-    seen = np.unique(np.append(gram & 255, EDGE))
-    column = np.full(256, len(seen), np.int64)
-    column[seen] = np.arange(len(seen))
-    width = len(seen) + 1  # the last column is any one byte that was never seen
-    many = np.append(np.ones(len(seen)), max(256 - len(seen), 1))
-    contexts: list[np.ndarray] = []
-    tables, followers, offset = [], [], [0]
+    ``counts`` has ``gram`` and its training count ``n``, in any number of rows.  A count of 0 asks for
+    a run that training lacks.  No context has more than 256 rows, so no task depends on how frequent one is.
+    """
+    shorter = None
     for k in range(LONGEST_CONTEXT + 1):
-        mine = length == k
-        context = np.unique(gram[mine] >> 8) if k else np.zeros(1, np.int64)
-        row, symbol = np.searchsorted(context, gram[mine] >> 8), column[gram[mine] & 255]
-        count = np.zeros((len(context), width))
-        count[row, symbol] = n[mine]
-        if k:
-            parent = np.searchsorted(contexts[-1], context & ((1 << 8 * (k - 1)) - 1))
-            shorter, follow = tables[-1][parent], followers[-1][parent].copy()
+        mask = F.lit((1 << 8 * (k + 1)) - 1).cast("long")
+        own = counts.groupBy(F.col("gram").bitwiseAND(mask).alias("gram")).agg(F.sum("n").alias("n"))
+        if shorter is None:  # before any context, all 256 symbols are alike
+            own = own.withColumns({"up_n": F.lit(1).cast("long"), "up_all": F.lit(256).cast("long"), "up_p": F.lit(1 / 256)})
         else:
-            shorter, follow = np.full((1, width), 1 / 256), np.zeros((1, width), np.int64)
-        kinds, total = (count > 0).sum(1, keepdims=True), count.sum(1, keepdims=True)
-        left = np.where(count > 0, 0, shorter * many).sum(1, keepdims=True)
-        escape = np.where(left > 1e-9, kinds, 0)
-        escape = np.where(total == 0, 1, escape)
-        p = np.where(count > 0, count, escape * shorter / np.maximum(left, 1e-9)) / np.maximum(total + escape * (total > 0), 1)
-        tables.append(np.maximum(p, 1e-12))
-        if k:  # a context is where its all-but-last bytes lead on its last byte
-            before = np.searchsorted(contexts[-1], context >> 8)
-            known = (before < len(contexts[-1])) & (contexts[-1][np.minimum(before, len(contexts[-1]) - 1)] == context >> 8)
-            followers[-1][before[known], column[context[known] & 255]] = offset[-1] + np.flatnonzero(known)
-            follow = followers[-1][parent].copy()
-        followers.append(follow)
-        contexts.append(context)
-        offset.append(offset[-1] + len(context))
-    return ByteModel(column, np.log10(np.concatenate(tables)).astype(np.float32), np.concatenate(followers))
+            up = shorter.select(F.col("gram").alias("up"), F.col("n").alias("up_n"), F.col("all").alias("up_all"), F.col("p").alias("up_p"))
+            own = own.join(up, F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1).cast("long")) == F.col("up")).drop("up")
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        seen = F.col("n") > 0
+        # ``rest`` is what the shorter context leaves to symbols not seen here, as a part of ``up_all``.
+        own = own.withColumns(
+            {
+                "total": F.sum("n").over(context),
+                "kinds": F.sum(seen.cast("long")).over(context),
+                "rest": F.col("up_all") - F.sum(F.when(seen, F.col("up_n")).otherwise(0)).over(context),
+            }
+        ).withColumn("escape", F.when(F.col("rest") > 0, F.col("kinds")).otherwise(0))
+        own = own.withColumn("all", F.col("total") + F.col("escape"))
+        p = F.when(F.col("total") == 0, F.col("up_p")).when(seen, F.col("n") / F.col("all"))
+        p = p.otherwise(F.col("escape") / F.col("all") * F.col("up_p") * F.col("up_all") / F.col("rest"))
+        shorter = own.select("gram", "n", "all", p.alias("p"))
+    return shorter.select("gram", F.log10("p").alias("log10"))
 
 
 def language_scores(documents: DataFrame, learned: Column) -> DataFrame:
@@ -157,49 +104,63 @@ def language_scores(documents: DataFrame, learned: Column) -> DataFrame:
     the text's bytes).  A null text is an empty one; a null ``learned`` counts as false.  Repeated
     rows count and are scored each by itself.  No rows give no rows.
 
-    Word counts stay distributed: texts are dealt into blocks, and each block receives the counts of
-    its own words only.
+    Counts stay distributed: texts are dealt into blocks, and each block receives the counts of its own
+    words and the probabilities of its own byte runs only.
     """
     spark = documents.sparkSession
     docs = documents.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned")
     )
     size = F.octet_length("text") + 1
-    everything, symbols, texts = docs.agg(
-        F.sum(size), F.sum(F.when(F.col("learned"), size)), F.count_if("learned")
-    ).first()
-    table = gram_counts(docs.where("learned"), symbols or 0)
-    model = spark.sparkContext.broadcast(build_model(*(table[c].to_numpy() for c in ("length", "gram", "n"))))
-
+    everything, texts = docs.agg(F.sum(size), F.count_if("learned")).first()
     blocks = 1 + (everything or 0) // BLOCK_BYTES
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
 
-    def block_words(group: pa.Table) -> pa.Table:
-        found = []
+    def block_counts(group: pa.Table) -> pa.Table:
+        found, grams, n = [], np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in group.combine_chunks().to_batches():
             for part in slices(batch):
                 words, at = words_of(part["text"])
-                counts = pa.table({"word": words, "n": np.repeat(part["learned"].to_numpy(zero_copy_only=False), np.diff(at)).astype(np.int64)})
+                learned = part["learned"].to_numpy(zero_copy_only=False)
+                counts = pa.table({"word": words, "n": np.repeat(learned, np.diff(at)).astype(np.int64)})
                 found.append(counts.group_by("word").aggregate([("n", "sum")]))
+                for rows, weight in ((learned, 1), (~learned, 0)):
+                    g, c = count_grams(part["text"].filter(pa.array(rows)))
+                    grams, n = summed(np.concatenate([grams, g]), np.concatenate([n, c * weight]))
         merged = pa.concat_tables(found).group_by("word").aggregate([("n_sum", "sum")])
-        block = pa.array(np.full(len(merged), group["block"][0].as_py(), np.int32))
-        return pa.table({"block": block, "word": merged["word"], "n": merged["n_sum_sum"]})
-
+        return pa.table(
+            {
+                "block": pa.array(np.full(len(merged) + len(grams), group["block"][0].as_py(), np.int32)),
+                "word": pa.chunked_array([*merged["word"].chunks, pa.nulls(len(grams), pa.binary())]),
+                "gram": pa.chunked_array([pa.nulls(len(merged), pa.int64()), pa.array(grams)]),
+                "n": pa.chunked_array([*merged["n_sum_sum"].chunks, pa.array(n)]),
+            }
+        )
+
+    folder = run_dir(spark, "text-counts")
+    dealt.groupBy("block").applyInArrow(block_counts, "block int, word binary, gram long, n long").write.parquet(f"{folder}/blocks")
+    found = spark.read.parquet(f"{folder}/blocks")
     by_word = Window.partitionBy("word")
-    counted = (
-        dealt.groupBy("block")
-        .applyInArrow(block_words, "block int, word binary, n long")
-        .select("block", "word", F.sum("n").over(by_word).alias("n"), (F.min("block").over(by_word) == F.col("block")).alias("first"))
+    counted = found.where("word is not null").select(
+        "block", "word", F.sum("n").over(by_word).alias("n"), (F.min("block").over(by_word) == F.col("block")).alias("first")
+    )
+    counted.where("n > 0").write.parquet(f"{folder}/words")
+    counts = spark.read.parquet(f"{folder}/words")
+    runs = found.where("gram is not null").select("block", "gram", "n")
+    likely = runs.select("block", "gram").join(gram_scores(runs), "gram")
+    nothing = F.lit(None)
+    known = counts.select("block", "word", "n", nothing.cast("long").alias("gram"), nothing.cast("double").alias("log10")).unionByName(
+        likely.select("block", nothing.cast("binary").alias("word"), nothing.cast("long").alias("n"), "gram", "log10")
     )
-    path = f"{run_dir(spark, 'word-counts')}/{uuid.uuid4().hex}"
-    counted.where("n > 0").write.parquet(path)
-    counts = spark.read.parquet(path)
     words, kinds = counts.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = words + texts
     share = float(np.log10(total + kinds + (texts > 0) + 1))
 
     def scored(group: pa.Table, known: pa.Table) -> pa.Table:
-        names, n = known["word"].combine_chunks(), known["n"].to_numpy()
+        is_word = pc.is_valid(known["word"])
+        counted, runs = known.filter(is_word), known.filter(pc.invert(is_word))
+        names, n = counted["word"].combine_chunks(), counted["n"].to_numpy()
+        grams, likely = runs["gram"].combine_chunks(), runs["log10"].to_numpy()
         logs, out = np.append(np.log10(n + 1.0), 0.0), []
         for batch in group.combine_chunks().to_batches():
             for part in slices(batch):
@@ -208,6 +169,8 @@ def language_scores(documents: DataFrame, learned: Column) -> DataFrame:
                 length = np.diff(at) + 1
                 base = sums_by_text(logs[code], at) + np.log10(texts + 1.0) - length * share
                 met = sums_by_text((code < len(n)).astype(np.float64), at) + (texts > 0)
+                keys, starts = grams_of(part["text"])
+                symbols = likely[pc.index_in(pa.array(keys), value_set=grams).to_numpy()]
                 out.append(
                     pa.table(
                         {
@@ -217,14 +180,14 @@ def language_scores(documents: DataFrame, learned: Column) -> DataFrame:
                             "n_known": met.astype(np.int64),
                             "train_tokens": np.full(len(length), total, np.int64),
                             "base_score": base,
-                            "score": model.value.score(part["text"]),
+                            "score": sums_by_text(symbols, starts),
                         }
                     )
                 )
         return pa.concat_tables(out) if out else EMPTY.slice(0)
 
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return dealt.groupBy("block").cogroup(counts.select("block", "word", "n").groupBy("block")).applyInArrow(scored, schema)
+    return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(scored, schema)
 
 
 EMPTY = pa.table(
