@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, covertree, licenses, minhash, mixing, pii, ppm, quality, simhash, toxicity
+from tillroll.llm import alignment, bpe, covertree, licenses, lines, minhash, mixing, pii, ppm, quality, simhash, toxicity
 from tillroll.llm.labelled import labelled_sample, remainder
 from tillroll.session import run_dir
 from tillroll.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
+ALIGNED_VOCABULARIES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,3 +118,20 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings at a cosine of 0.95 or more."""
     return covertree.vector_groups(read_table(spark, tables_dir, "embeddings"), 0.95)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, vocabularies: tuple[str, str] | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document.
+
+    ``vocabularies`` are the paths of the tokenizers' files, by default in the folder TOKENIZER_DIR.
+    """
+    first, second = vocabularies or [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_VOCABULARIES]
+    found = alignment.align(read_table(spark, tables_dir, "documents"), alignment.read_bytes(spark, first).decode(), alignment.read_bytes(spark, second))
+    return found.drop("a_ids", "b_ids")
+
+
+def line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that each document loses because a later document repeats them, and a digest of what stays."""
+    documents = read_table(spark, tables_dir, "documents")
+    kept = lines.with_kept_text(documents, lines.keep_bitmaps(documents))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
