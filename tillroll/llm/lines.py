@@ -101,6 +101,7 @@ def with_kept_text(documents: DataFrame, keep: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of every row with ``n_lines``, ``n_dropped`` and ``kept_text``, the lines that stay."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", text_id(F.col("text")))
     keep = keep.select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"), dropped_positions(F.col("keep")).alias("dropped"))
+    keep = keep.hint("shuffle_hash")  # one plan at every size; texts are shuffled but not sorted
     joined = texts.join(keep, texts["doc_id"].eqNullSafe(keep["_id"]) & (texts["text_id"] == keep["_text"]), "left")
     lines = lines_of(F.col("text"))
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
