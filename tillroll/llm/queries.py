@@ -127,7 +127,7 @@ def token_alignment(spark: SparkSession, tables_dir: str, vocabularies: tuple[st
     """
     first, second = vocabularies or [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_VOCABULARIES]
     found = alignment.align(read_table(spark, tables_dir, "documents"), alignment.read_bytes(spark, first).decode(), alignment.read_bytes(spark, second))
-    return found.drop("a_ids", "b_ids")
+    return found.drop("links")
 
 
 def line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
