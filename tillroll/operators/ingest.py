@@ -231,6 +231,16 @@ def upsert_manifest(manifest: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def loaded_batches(raw: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Manifest rows of the batches that a raw table was loaded from; what was dropped then is not known."""
+    end = F.to_timestamp("batch_id", "yyyyMMdd'T'HHmmss'Z'")
+    return raw.groupBy("batch_id").agg(F.count("*").alias("n"), F.max("loaded_at").alias("loaded_at")).select(
+        "batch_id", (end - F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_start"), end.alias("window_end"),
+        F.lit(None).cast("bigint").alias("rows_in_file"), F.col("n").alias("rows_inserted"),
+        F.lit(None).cast("bigint").alias("duplicates_dropped"), "loaded_at",
+    )
+
+
 def advance_watermark(cursors: DataFrame, name: str, window_end, now) -> DataFrame:
     """The cursor table with ``name`` moved forward to ``window_end`` (never back), stamped ``now``."""
     upd = cursors.sparkSession.range(1).select(

@@ -219,8 +219,7 @@ def load_window(wh: Warehouse, s: Store, batch_id: str, loaded_at=None) -> dict:
     def load_raw() -> tuple[int, int]:
         rows = window.count()
         new = ingest.load_events(window, wh.read("raw_events"), batch_id, loaded_at)
-        wh.append("raw_events", new)
-        return rows, wh.spark.read.parquet(wh.tables["raw_events"][-1]).count()
+        return rows, wh.append("raw_events", new).count()
 
     def load_customers() -> None:
         feed = s.table("shoppers").filter(in_window)
@@ -260,8 +259,7 @@ def load_events(spark: SparkSession, tables_dir: str, batch_id: str = LOAD_BATCH
     start, end = ingest.window_of(batch_id)
     new = ingest.load_events(ingest.delivery_window(s.table("deliveries"), start, end), wh.read("raw_events"), batch_id,
                              loaded_at or end + ingest.LOAD_DELAY)
-    wh.append("raw_events", new)
-    return spark.read.parquet(wh.tables["raw_events"][-1])
+    return wh.append("raw_events", new)
 
 
 def load_batch(spark: SparkSession, tables_dir: str, batch_id: str = LOAD_BATCH) -> DataFrame:
@@ -326,17 +324,12 @@ def replay(wh: Warehouse, s: Store, chunk_rows: int = REPLAY_CHUNK_ROWS, until=N
     for start, end in replay_chunks(deliveries, lo, until, chunk_rows):
         part = ingest.delivery_window(deliveries, start, end)
         new = ingest.replay_inserts(part, wh.read("raw_events"))
-        wh.append("raw_events", new)
-        stamped = spark_read_last(wh)
+        stamped = wh.append("raw_events", new)
         entries = ingest.manifest_rows(part, stamped)
         wh.replace("load_manifest", ingest.upsert_manifest(wh.read("load_manifest"), entries))
         wh.replace("cursors", ingest.advance_watermark(wh.read("cursors"), EVENTS_CURSOR, end, end + ingest.LOAD_DELAY))
 
 
-def spark_read_last(wh: Warehouse) -> DataFrame:
-    return wh.spark.read.parquet(wh.tables["raw_events"][-1])
-
-
 def backfill_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay all landed deliveries into the raw table from its current cursor; the final raw table."""
     s = _store(spark, tables_dir)

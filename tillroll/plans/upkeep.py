@@ -8,20 +8,20 @@ instead of re-running the lineage that built it.
 
 from __future__ import annotations
 
-import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import incremental, ingest, models, quality
 from tillroll.operators.staging import STG_COLUMNS
 from tillroll.operators.stats import exact_percentiles
-from tillroll.plans import checks
-from tillroll.plans.loading import load_window, open_warehouse, start_dimensions
+from tillroll.plans import checks, schedule
+from tillroll.plans.loading import open_warehouse
 from tillroll.plans.graph import MODEL_ATTRS, MODEL_PARENTS, model_levels
 from tillroll.plans.store import DEFAULT_AS_OF, Store
+from tillroll.session import run_dir
 from tillroll.sources.warehouse import Warehouse
 
 SPLIT = datetime(2026, 3, 20, tzinfo=timezone.utc)
@@ -124,6 +124,7 @@ def retention_pass(wh: Warehouse, as_of) -> list[tuple]:
 def _retention_warehouse(s: Store) -> Warehouse:
     wh = open_warehouse(s, "retention")
     wh.attach("run_log", f"{s.dir.rstrip('/')}/run_log.parquet")
+    wh.replace("load_manifest", ingest.loaded_batches(s.raw))
     wh.replace("fct_orders", s.orders)
     wh.replace("fct_refunds", s.refunds)
     wh.replace("sessions", s.sessions)
@@ -261,113 +262,18 @@ def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- one scheduled run
 
 
-RUN_LOG_COLUMNS = [
-    "run_id", "scheduler_run_id", "trigger", "started_at", "finished_at", "window_start", "window_end",
-    "rows_emitted", "rows_inserted", "duplicates_dropped", "rows_deleted_retention", "models_ok", "models_failed",
-    "orders_published", "warehouse_bytes", "step_seconds", "latency_p50_s", "latency_p95_s", "error",
-]
-
-
-def warehouse_bytes(wh: Warehouse) -> int:
-    """Total size of the warehouse's files (file listing only; contents are not read)."""
-    files = wh.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(wh.root)
-    return int(files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
-
-
-def settled(results: DataFrame) -> DataFrame:
-    """A suite's few dozen results, evaluated now, so that its step is timed and its failure is the step's."""
-    return results.sparkSession.createDataFrame(results.collect(), results.schema)
-
-
-def run_batch(spark: SparkSession, tables_dir: str, batch_id: str = RUN_BATCH, trigger: str = "schedule") -> dict:
-    """One run end to end over a copy-on-write warehouse started from the folder's tables.
-
-    Order: raw checks of the landed window, freshness of the raw table, the load
-    (events, dimensions, manifest, cursor), model build with tests, mart and
-    reconciliation checks, latency, orders published, retention, then the run row
-    and its check results.  A failing step is recorded as the run's error.
-    """
-    s = Store(spark, tables_dir)
-    wh = open_warehouse(s, "run")
-    for t in ("run_log", "check_results"):
-        wh.attach(t, f"{s.dir.rstrip('/')}/{t}.parquet")
-    start, end = ingest.window_of(batch_id)
-    started_at = end + ingest.LOAD_DELAY
-    run_id = int(wh.read("run_log").agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]) + 1
-    steps, error, counts, result_parts = {}, None, {}, []
-    statuses, latency, published, deleted = [], (batch_id, None, None, None), None, None
-    clock = time.monotonic()
-
-    def lap(step):
-        nonlocal clock
-        now = time.monotonic()
-        steps[step] = round(now - clock, 3)
-        clock = now
-
-    try:
-        result_parts.append(settled(checks.batch_suite(s, batch_id).select(*quality.RESULT_COLUMNS)))
-        lap("raw_checks")
-        fresh = quality.source_freshness(wh.read("raw_events"), started_at)
-        result_parts.append(settled(fresh.select(
-            "suite", "check_name", "severity", "success",
-            quality.observed_json(age_minutes=quality._f(F.col("age_minutes")), state=F.col("state")).alias("observed"),
-        )))
-        lap("freshness")
-        start_dimensions(wh, s, start)
-        counts = load_window(wh, s, batch_id, loaded_at=started_at)
-        lap("load")
-        run_store = Store(spark, tables_dir, as_of=started_at)
-        run_store.__dict__["raw"] = wh.read("raw_events")
-        run_store.__dict__["customers"] = wh.read("customers")
-        run_store.__dict__["products"] = wh.read("products")
-        statuses, tests = build_all(run_store, wh)
-        if tests is not None:
-            result_parts.append(settled(tests.select(*quality.RESULT_COLUMNS)))
-        lap("models")
-        suite = quality.mart_suite(run_store.daily_revenue, run_store.funnel, run_store.cohorts,
-                                   run_store.raw, run_store.orders, batch_id)
-        result_parts.append(settled(suite.select(*quality.RESULT_COLUMNS)))
-        lap("mart_checks")
-        latency = latency_row(run_store.raw, batch_id, started_at + READY_DELAY)
-        published = run_store.orders.filter(F.col("_source_loaded_at") >= F.lit(started_at).cast("timestamp")).count()
-        lap("latency")
-        deleted = sum(r[2] for r in retention_pass(wh, started_at))
-        lap("retention")
-    except Exception as exc:  # the run is recorded as failed with its error text
-        error = f"{type(exc).__name__}: {exc}"
-    finished_at = started_at + timedelta(seconds=sum(steps.values()))
-    ok = sum(1 for r in statuses if r[2] == "built")
-    run = dict(zip(RUN_LOG_COLUMNS, (
-        run_id, None if trigger != "schedule" else f"{batch_id}-{run_id}", trigger, started_at, finished_at, start, end,
-        counts.get("rows_in_file"), counts.get("rows_inserted"), counts.get("duplicates_dropped"), deleted,
-        ok, len(statuses) - ok, published, warehouse_bytes(wh), {k: float(v) for k, v in steps.items()},
-        latency[2], latency[3], error,
-    )))
-    schema = wh.schemas["run_log"]
-    run_row = spark.createDataFrame([tuple(run[f.name] for f in schema.fields)], schema).select(*RUN_LOG_COLUMNS)
-    wh.append("run_log", run_row)
-    if result_parts:
-        results = result_parts[0]
-        for p in result_parts[1:]:
-            results = results.unionByName(p)
-        # A run records a few dozen results, so numbering them in one ordered window is cheap.
-        base = int(wh.read("check_results").agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
-        stamped = results.withColumn("_n", F.monotonically_increasing_id()).select(
-            (F.lit(base) + F.row_number().over(Window.orderBy("_n"))).cast("bigint").alias("id"),
-            F.lit(run_id).cast("bigint").alias("run_id"), *quality.RESULT_COLUMNS,
-            F.lit(finished_at).cast("timestamp").alias("created_at"),
-        )
-        wh.append("check_results", stamped)
-    return {"run_id": run_id, "warehouse": wh}
+def _one_run(spark: SparkSession, tables_dir: str, batch_id: str) -> tuple[Warehouse, int]:
+    feeds = Store(spark, tables_dir)
+    wh = schedule.open_store(spark, run_dir(spark, "run"), feeds)
+    return wh, schedule.run_until(wh, feeds, ingest.parse_batch_id(batch_id))
 
 
 def process_batch(spark: SparkSession, tables_dir: str, batch_id: str = RUN_BATCH) -> DataFrame:
     """Run one scheduled batch end to end; returns the check results it recorded."""
-    r = run_batch(spark, tables_dir, batch_id)
-    return r["warehouse"].read("check_results").filter(F.col("run_id") == r["run_id"])
+    wh, run_id = _one_run(spark, tables_dir, batch_id)
+    return wh.read("check_results").filter(F.col("run_id") == run_id)
 
 
 def run_record(spark: SparkSession, tables_dir: str, batch_id: str = RUN_BATCH) -> DataFrame:
     """Run one batch and return the run history with its new row."""
-    r = run_batch(spark, tables_dir, batch_id)
-    return r["warehouse"].read("run_log")
+    return _one_run(spark, tables_dir, batch_id)[0].read("run_log")

@@ -6,16 +6,30 @@ may start from an existing dataset (``attach``) without copying it; appends
 add generations beside it.  Different tables may be written from several
 driver threads at once.  Every write is a committed Spark job, so a
 re-run after a lost executor or a failed step starts from committed data.
+
+``commit`` stores which folders make up each table, as a new numbered file that
+appears in one step.  ``open`` starts from the last such file, so another
+process sees all tables as of one commit and never a half-finished change.
+Folders that no longer belong to a table stay readable for whoever opened it before.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import threading
+import uuid
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.session import run_dir
+from tillroll.sources.files import Folder
+
+_DAY = re.compile(r"/day=(\d{4}-\d{2}-\d{2})$")
 
 
 @dataclass
@@ -24,6 +38,9 @@ class Warehouse:
     root: str
     tables: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, object] = field(default_factory=dict)
+    #: Small values committed together with the tables, such as a stream's last micro-batch.
+    marks: dict[str, int] = field(default_factory=dict)
+    version: int = 0
     _seq: int = 0
     _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
@@ -31,6 +48,25 @@ class Warehouse:
     def create(cls, spark: SparkSession, purpose: str = "warehouse") -> "Warehouse":
         return cls(spark, run_dir(spark, purpose))
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse under ``root`` as last committed, or an empty one."""
+        versions = [n for n in Folder(spark, root).names("catalog") if n.endswith(".json") and not n.startswith(".")]
+        if not versions:
+            return cls(spark, root)
+        stored = json.loads(Folder(spark, f"{root}/catalog").read(versions[-1]))
+        schemas = {name: StructType.fromJson(s) for name, s in stored["schemas"].items()}
+        return cls(spark, root, stored["tables"], schemas, stored["marks"], int(versions[-1].split(".")[0]), stored["seq"])
+
+    def commit(self) -> None:
+        """Let others see all changes since the last commit; fails if another process committed meanwhile."""
+        stored = {
+            "tables": self.tables, "marks": self.marks, "seq": self._seq,
+            "schemas": {name: s.jsonValue() for name, s in self.schemas.items()},
+        }
+        Folder(self.spark, f"{self.root}/catalog").create(f"{self.version + 1:010d}.json", json.dumps(stored))
+        self.version += 1
+
     def attach(self, name: str, path: str) -> None:
         """Start table ``name`` from an existing dataset, read in place."""
         self.tables[name] = [path]
@@ -40,7 +76,9 @@ class Warehouse:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
-        paths = self.tables[name]
+        return self._rows(name, self.tables[name])
+
+    def _rows(self, name: str, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
@@ -48,28 +86,66 @@ class Warehouse:
     def _next_path(self, name: str) -> str:
         with self._lock:
             self._seq += 1
-            return f"{self.root}/{name}/gen={self._seq:06d}"
+            # A process that stopped before its commit may have left a folder of the same number.
+            return f"{self.root}/{name}/gen={self._seq:06d}-{uuid.uuid4().hex[:8]}"
+
+    def append(self, name: str, df: DataFrame, day_of: str | None = None) -> DataFrame:
+        """Add rows to a table and return them read back.
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        With ``day_of``, a timestamp column, each UTC day gets a folder of its own, which
+        ``drop_before`` can drop without reading it.
+        """
         path = self._next_path(name)
-        writer = df.write.mode("overwrite").option("compression", "zstd")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        if name not in self.tables:
-            self.tables[name] = []
-            self.schemas[name] = df.schema
-        self.tables[name].append(path)
-        return path
+        schema = df.schema
+        if day_of:
+            days = df.withColumn("day", F.date_format(day_of, "yyyy-MM-dd")).repartitionByRange(F.col(day_of))
+            days.write.option("compression", "zstd").partitionBy("day").parquet(path)
+            paths = [f"{path}/{d}" for d in Folder(self.spark, path).names() if d.startswith("day=")]
+        else:
+            df.write.option("compression", "zstd").parquet(path)
+            paths = [path]
+        self.tables.setdefault(name, []).extend(paths)
+        self.schemas.setdefault(name, schema)
+        return self._rows(name, paths)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new content of ``name`` and return it read back."""
         path = self._next_path(name)
-        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         self.tables[name] = [path]
         self.schemas[name] = df.schema
         return self.read(name)
 
+    def drop_before(self, name: str, column: str, cutoff: datetime) -> int:
+        """Drop rows whose ``column`` lies before ``cutoff`` and return their number.
+
+        Folders of whole earlier days are only counted, from their files' footers.  Folders of
+        the cutoff's own day, and those without a day, are rewritten if they hold such rows.
+        """
+        cutoff = cutoff.astimezone(timezone.utc)
+        last_day = cutoff.strftime("%Y-%m-%d")
+        day_of = {p: m[1] if (m := _DAY.search(p)) else last_day for p in self.tables[name]}
+        past = [p for p, d in day_of.items() if d < last_day]
+        mixed = [p for p, d in day_of.items() if d == last_day]
+        dropped = self._rows(name, past).count() if past else 0
+        kept = [p for p in self.tables[name] if p not in past]
+        if mixed:
+            rows = self._rows(name, mixed)
+            old = F.coalesce(F.col(column) < F.lit(cutoff), F.lit(False))
+            n = rows.where(old).count()
+            if n:
+                dropped += n
+                self.tables[name] = [p for p in kept if p not in mixed]
+                self.append(name, rows.where(~old), column if any(_DAY.search(p) for p in mixed) else None)
+                return dropped
+        self.tables[name] = kept
+        return dropped
+
+    def bytes(self) -> int:
+        """Size of the files that the tables consist of now, from file listings alone."""
+        folder = Folder(self.spark, self.root)
+        return sum(folder.size(p) for p in {p for paths in self.tables.values() for p in paths})
+
     def add_columns(self, name: str, df: DataFrame) -> None:
         """Widen the stored schema additively: columns of ``df`` missing from the
         table are added (null in old rows); none is dropped."""
