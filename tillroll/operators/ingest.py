@@ -163,15 +163,21 @@ def load_events(window_rows: DataFrame, raw: DataFrame, batch_id: str, loaded_at
 
 
 def replay_inserts(deliveries: DataFrame, raw: DataFrame, minutes: int = WINDOW_MINUTES, load_delay: timedelta = LOAD_DELAY) -> DataFrame:
-    """Rows that loading every window of ``deliveries`` in window order would insert.
+    """Rows that loading every window of ``deliveries`` in window order would insert."""
+    tagged = deliveries.withColumn("window_end", window_end_of("delivered_at", minutes))
+    return window_inserts(tagged, raw, load_delay)
+
+
+def window_inserts(rows: DataFrame, raw: DataFrame, load_delay: timedelta = LOAD_DELAY) -> DataFrame:
+    """Rows that loading many windows in order would insert; ``window_end`` says which window a row belongs to.
 
     First load wins across windows, so an id is inserted by the earliest window
     where a loadable copy arrives, with that window's smallest copy.  This is one
     grouped aggregate keyed by event id with the window end leading the order,
     followed by one anti join against ``raw``; no loop over windows.
     """
-    rows = loadable(deliveries)
-    packed = rows.select(*ENVELOPE_COLUMNS, payload_column(rows).alias("payload"), window_end_of("delivered_at", minutes).alias("window_end"))
+    rows = loadable(rows)
+    packed = rows.select(*ENVELOPE_COLUMNS, payload_column(rows, ["window_end"]).alias("payload"), "window_end")
     best = first_copies(packed, lead=["window_end"])
     new = best.join(raw.select("event_id"), "event_id", "left_anti")
     return new.select(
@@ -195,7 +201,11 @@ def window_counts(deliveries: DataFrame, minutes: int = WINDOW_MINUTES) -> DataF
 def manifest_rows(deliveries: DataFrame, inserted: DataFrame, minutes: int = WINDOW_MINUTES, load_delay: timedelta = LOAD_DELAY) -> DataFrame:
     """Manifest rows of loaded windows: rows in file, rows inserted (raw rows carrying the
     batch id), duplicates dropped, loaded at the window end plus the load delay."""
-    counts = window_counts(deliveries, minutes)
+    return manifest_of(window_counts(deliveries, minutes), inserted, load_delay)
+
+
+def manifest_of(counts: DataFrame, inserted: DataFrame, load_delay: timedelta = LOAD_DELAY) -> DataFrame:
+    """The same from the windows' counts (see ``window_counts``)."""
     ins = inserted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
     j = counts.join(ins, "batch_id", "left")
     inserted_n = F.coalesce(F.col("rows_inserted"), F.lit(0)).cast("bigint")

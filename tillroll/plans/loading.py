@@ -1,4 +1,4 @@
-"""Loading jobs: land windows, load a window as a unit, replay a backfill, keep the manifest and cursor.
+"""Loading jobs: load a window as a unit, replay a backfill, keep the manifest and cursor.
 
 Each job writes through a ``Warehouse`` under the cluster's shared folder.
 Writes run in the order events, dimensions, manifest, cursor; the cursor moves
@@ -14,13 +14,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import batch_id_of, seconds_between, window_end_of
-from tillroll.functions.vocab import CONTRACT_COLUMNS
+from tillroll.functions.columns import seconds_between
 from tillroll.operators import faults, ingest, models, quality
 from tillroll.operators.runs import detectors_of
 from tillroll.operators.staging import payload_text
 from tillroll.plans.store import Store
-from tillroll.session import run_dir
 from tillroll.sources.warehouse import Warehouse
 from tillroll.functions.frames import beside
 
@@ -120,66 +118,6 @@ def fault_drill(spark: SparkSession, tables_dir: str, batch_id: str = "20260401T
     return out.select("anomaly_type", "rows_affected", (F.size("detected_by") > 0).alias("detected"), "detected_by")
 
 
-# ---------------------------------------------------------------- landing
-
-
-def land_all(deliveries: DataFrame, root: str, minutes: int = ingest.WINDOW_MINUTES) -> DataFrame:
-    """Land every window holding a delivery, each with its own columns, and return the descriptors.
-
-    Windows are grouped by their landed shape (which drift columns hold values); each
-    shape is one partitioned write with dynamic partition overwrite, so relanding a
-    window replaces only its own folder.  The shape table has one row per window.
-    """
-    spark = deliveries.sparkSession
-    end = window_end_of("delivered_at", minutes)
-    tagged = deliveries.withColumn("_end", end)
-    shapes = ingest.landed_shape(deliveries, minutes).withColumnRenamed("window_end", "_end")
-    kinds = [tuple(r) for r in shapes.select("has_amount", "has_coupon_code", "has_order_total").distinct().collect()]
-    for has_amount, has_coupon, has_total in kinds:
-        cols = ingest.shape_columns(has_amount, has_coupon, has_total)
-        picked = shapes.filter(
-            (F.col("has_amount") == has_amount) & (F.col("has_coupon_code") == has_coupon) & (F.col("has_order_total") == has_total)
-        ).select("_end")
-        part = tagged.join(F.broadcast(picked), "_end", "left_semi")
-        (
-            part.select(*cols, ingest.utc_day(F.col("_end") - F.expr("INTERVAL 1 MICROSECOND")).alias("dt"), batch_id_of("_end").alias("batch"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-            .partitionBy("dt", "batch").parquet(f"{root}/events")
-        )
-    desc = ingest.window_counts(deliveries, minutes).withColumn(
-        "dt", ingest.utc_day(F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND"))
-    ).withColumn("batch", F.col("batch_id"))
-    desc.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch").json(f"{root}/descriptors")
-    return spark.read.schema("batch_id string, window_start timestamp, window_end timestamp, rows long, dt string, batch string").json(
-        f"{root}/descriptors"
-    ).select("batch_id", "window_start", "window_end", "rows")
-
-
-def land_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land every delivery window of the landed events as its own batch."""
-    s = _store(spark, tables_dir)
-    return land_all(s.table("deliveries"), run_dir(spark, "landing"))
-
-
-def file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Size and SHA-256 of each landed batch file, joined to the manifest.
-
-    Files are read as binary rows on the executors; the digest is ``sha2`` there.
-    """
-    s = _store(spark, tables_dir)
-    root = run_dir(spark, "landing")
-    land_all(s.table("deliveries"), root)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(f"{root}/events")
-    sums = files.select(
-        F.regexp_extract("path", r"batch=([0-9TZ]+)", 1).alias("batch_id"),
-        "path", F.col("length").alias("bytes"), F.sha2("content", 256).alias("sha256"),
-    )
-    manifest = ingest.manifest_rows(s.table("deliveries"), ingest.replay_inserts(s.table("deliveries"), s.raw))
-    return manifest.join(sums, "batch_id", "left").select(
-        "batch_id", "window_start", "window_end", "rows_in_file", "path", "bytes", "sha256"
-    )
-
-
 # ---------------------------------------------------------------- loading into a warehouse
 
 

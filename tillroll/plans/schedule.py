@@ -1,6 +1,6 @@
 """Scheduled runs over one lasting warehouse.
 
-Each run loads what arrived since the cursor, brings sessions, orders, order lines and refunds up to
+Each run lands what arrived since the cursor, checks and loads it, brings sessions, orders, order lines and refunds up to
 date from the new events alone, rebuilds the marts from these kept facts, checks everything, and
 applies retention last.  Facts therefore outlive the raw events they came from.
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import incremental, ingest, models, quality, staging
 from tillroll.operators.stats import exact_percentiles
+from tillroll.plans.landing import land_window
 from tillroll.plans.loading import EVENTS_CURSOR, start_dimensions
 from tillroll.plans.store import Store
 from tillroll.session import run_dir
@@ -193,13 +194,13 @@ def _work(wh: Warehouse, feeds: Store, run: dict) -> dict:
         now = time.monotonic()
         steps[step], clock = round(now - clock, 3), now
 
-    window = ingest.delivery_window(feeds.table("deliveries"), since, until)
+    window = land_window(feeds.table("deliveries"), since, until, f"{wh.root}/landed")
     raw = wh.read("raw_events")  # stays the table as it was before the load
 
     def raw_checks() -> list[Row]:
         fresh = quality.source_freshness(raw, started_at)
         fresh = fresh.withColumn("observed", quality.observed_json(age_minutes=F.col("age_minutes"), state=F.col("state")))
-        return quality.raw_batch_checks(quality.landed_batch(window), quality.volume_baseline(raw, since, until)).collect() + fresh.collect()
+        return quality.raw_batch_checks(window, quality.volume_baseline(raw, since, until)).collect() + fresh.collect()
 
     def load() -> DataFrame:
         return wh.append("raw_events", ingest.load_events(window, raw, batch_id, started_at), day_of="event_time")
