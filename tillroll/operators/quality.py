@@ -20,6 +20,7 @@ from tillroll.functions.frames import beside
 from tillroll.functions.vocab import (
     CATEGORIES, CONTRACT_COLUMNS, CURRENCIES, DEVICES, EVENT_TYPES, MONEY, REFUND_REASONS,
 )
+from tillroll.operators.marts import ratio_half_up
 
 RESULT_COLUMNS = ["suite", "check_name", "severity", "success", "observed"]
 
@@ -474,7 +475,7 @@ def recon_revenue_gap(raw: DataFrame, orders: DataFrame, batch_id: str) -> DataF
     )
     raw_rev = F.col("raw_revenue")
     gap = F.when(F.coalesce(raw_rev, F.lit(0)) == 0, F.lit(0.0)).otherwise(
-        F.round(F.abs(raw_rev - F.coalesce("mart_revenue", F.lit(0))).cast("decimal(38,10)") / raw_rev, 6).cast("double")
+        ratio_half_up(F.abs(raw_rev - F.coalesce("mart_revenue", F.lit(0))) * 100, raw_rev * 100, 6)  # in whole cents
     )
     return s.select(
         F.lit("recon.run_revenue_gap").alias("check_name"), F.lit("error").alias("severity"),

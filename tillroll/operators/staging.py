@@ -50,7 +50,8 @@ def stg_events(raw: DataFrame) -> DataFrame:
     """Typed view of the raw events: envelope plus payload fields; bad numbers become null.
 
     The payload is parsed once into a struct of texts (a JSON string's characters,
-    a number's literal, an object's JSON); a malformed payload gives nulls.  Unknown
+    an object's JSON); a malformed payload gives nulls.  Numbers that this may spell
+    otherwise than the payload does are read from the payload itself.  Unknown
     payload keys are ignored; no text is trimmed or case-folded.
     """
     parsed = raw.select(
@@ -61,22 +62,27 @@ def stg_events(raw: DataFrame) -> DataFrame:
     def txt(name):
         return F.col(f"_p.{name}")
 
+    def literal(name):
+        """A number as the payload writes it, which the struct may spell otherwise; else the field's text."""
+        return F.coalesce(F.nullif(F.regexp_extract("payload", rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1), F.lit("")), txt(name))
+
+    def text(name):
+        return F.when(txt(name).rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"), literal(name)).otherwise(txt(name))
+
     def number(name):
-        """The field's text; very large and very small numbers, which the struct spells with an exponent, in full."""
-        exact = payload_text(F.try_parse_json("payload"), name)
-        return F.when(txt(name).rlike(r"^-?[0-9.]+E-?[0-9]+$"), exact).otherwise(txt(name))
+        return F.when(txt(name).contains("E") | F.col("payload").rlike("[0-9][eE][+-]?[0-9]"), literal(name)).otherwise(txt(name))
 
     return parsed.select(
         "event_id", "event_type", "event_time", "sent_at", "loaded_at", "batch_id",
-        *[txt(c).alias(c) for c in TEXT_FIELDS],
+        *[text(c).alias(c) for c in TEXT_FIELDS],
         round_half_up_int(safe_numeric(number("quantity"), "decimal(38,18)")).alias("quantity"),
         safe_numeric(number("unit_price")).alias("unit_price"),
-        txt("order_id").alias("order_id"),
+        text("order_id").alias("order_id"),
         safe_numeric(number("amount")).alias("amount"),
-        txt("currency").alias("currency"),
+        text("currency").alias("currency"),
         json_array_text(txt("items")).alias("items"),
         safe_numeric(number("refund_amount")).alias("refund_amount"),
-        txt("reason").alias("reason"),
+        text("reason").alias("reason"),
         round_half_up_int(txt("schema_version").try_cast("decimal(38,6)")).alias("schema_version"),
     )
 

@@ -30,8 +30,9 @@ def batch_suite(store: Store, batch_id: str, batch: DataFrame | None = None) ->
 
 
 def raw_batch_checks(spark: SparkSession, tables_dir: str, batch_id: str = CHECK_BATCH) -> DataFrame:
-    """Raw checks of one landed window before loading."""
-    return batch_suite(Store(spark, tables_dir), batch_id).select("suite", "check_name", "severity", "success")
+    """Raw checks of one landed window before loading, as stored in the results table."""
+    s = Store(spark, tables_dir)
+    return s.warehouse.append("check_results", batch_suite(s, batch_id)).select("suite", "check_name", "severity", "success")
 
 
 def volume_baseline(spark: SparkSession, tables_dir: str, start=datetime(2026, 3, 29, tzinfo=timezone.utc),

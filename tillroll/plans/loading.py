@@ -279,7 +279,8 @@ def backfill_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manifest of loading every window once, in order, from the raw table."""
+    """The manifest after loading every window once, in order, from the raw table."""
     s = _store(spark, tables_dir)
     d = s.table("deliveries")
-    return ingest.manifest_rows(d, ingest.replay_inserts(d, s.raw))
+    entries = ingest.manifest_rows(d, ingest.replay_inserts(d, s.raw))
+    return s.warehouse.replace("load_manifest", ingest.upsert_manifest(entries.limit(0), entries))
