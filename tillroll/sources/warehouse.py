@@ -89,30 +89,30 @@ class Warehouse:
             # A process that stopped before its commit may have left a folder of the same number.
             return f"{self.root}/{name}/gen={self._seq:06d}-{uuid.uuid4().hex[:8]}"
 
+    def _write(self, name: str, df: DataFrame, day_of: str | None) -> list[str]:
+        """Write a new generation and return its folders: one, or with ``day_of`` one for each UTC day."""
+        path = self._next_path(name)
+        if not day_of:
+            df.write.option("compression", "zstd").parquet(path)
+            return [path]
+        days = df.withColumn("day", F.date_format(day_of, "yyyy-MM-dd")).repartitionByRange(F.col(day_of))
+        days.write.option("compression", "zstd").partitionBy("day").parquet(path)
+        return [f"{path}/{d}" for d in Folder(self.spark, path).names() if d.startswith("day=")]
+
     def append(self, name: str, df: DataFrame, day_of: str | None = None) -> DataFrame:
         """Add rows to a table and return them read back.
 
         With ``day_of``, a timestamp column, each UTC day gets a folder of its own, which
         ``drop_before`` can drop without reading it.
         """
-        path = self._next_path(name)
-        schema = df.schema
-        if day_of:
-            days = df.withColumn("day", F.date_format(day_of, "yyyy-MM-dd")).repartitionByRange(F.col(day_of))
-            days.write.option("compression", "zstd").partitionBy("day").parquet(path)
-            paths = [f"{path}/{d}" for d in Folder(self.spark, path).names() if d.startswith("day=")]
-        else:
-            df.write.option("compression", "zstd").parquet(path)
-            paths = [path]
+        paths = self._write(name, df, day_of)
         self.tables.setdefault(name, []).extend(paths)
-        self.schemas.setdefault(name, schema)
+        self.schemas.setdefault(name, df.schema)
         return self._rows(name, paths)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, day_of: str | None = None) -> DataFrame:
         """Write ``df`` as the new content of ``name`` and return it read back."""
-        path = self._next_path(name)
-        df.write.option("compression", "zstd").parquet(path)
-        self.tables[name] = [path]
+        self.tables[name] = self._write(name, df, day_of)
         self.schemas[name] = df.schema
         return self.read(name)
 
