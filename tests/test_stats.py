@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tillroll.functions.frames import values_in_order
 from tillroll.operators.stats import exact_percentiles
 
 
@@ -20,3 +21,12 @@ def test_matches_numpy(spark, values):
 def test_empty(spark):
     df = spark.createDataFrame([], "x double")
     assert exact_percentiles(df, "x", [0.5]) == (0, [None])
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_rows_before_each_value(spark, descending):
+    values = [0.0] * 400 + [float((i * 37) % 613) for i in range(900)] + [None] * 3
+    got = values_in_order(spark.createDataFrame([(v,) for v in values], "v double"), "v", descending, ranges=7).collect()
+    known = [v for v in values if v is not None]
+    want = {v: (known.count(v), sum((w > v) if descending else (w < v) for w in known)) for v in set(known)}
+    assert {r["v"]: (r["n"], r["before"]) for r in got} == want

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import local_day, week_start
+from tillroll.functions.frames import values_in_order
 from tillroll.functions.vocab import MONEY
 
 def zero_money() -> Column:
@@ -121,8 +122,8 @@ def cohort_retention(activity: DataFrame) -> DataFrame:
 def top_products(items: DataFrame, orders: DataFrame, products: DataFrame, as_of: datetime | str) -> DataFrame:
     """Units, revenue, distinct orders and trailing-7-day figures for every product, with revenue rank.
 
-    Lines count only when their order id is a published order.  The global rank
-    runs after aggregation, over one row per product.
+    Lines count only when their order id is a published order.  A product's rank comes from
+    the number of products with more revenue.
     """
     cutoff = F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 7 DAYS")
     lines = items.join(orders.select("order_id"), "order_id", "left_semi")
@@ -143,7 +144,8 @@ def top_products(items: DataFrame, orders: DataFrame, products: DataFrame, as_of
         F.coalesce("units_7d", F.lit(0)).cast("bigint").alias("units_7d"),
         _money(F.col("revenue_7d")).alias("revenue_7d"),
     )
-    return out.withColumn("revenue_rank", F.rank().over(Window.orderBy(F.desc("revenue"))).cast("int"))
+    ranks = values_in_order(out, "revenue", descending=True).select("revenue", (F.col("before") + 1).cast("int").alias("revenue_rank"))
+    return out.join(ranks, "revenue").select(*out.columns, "revenue_rank")
 
 
 def refund_rate(orders: DataFrame, refunds: DataFrame, items: DataFrame, products: DataFrame, tz: str) -> DataFrame:

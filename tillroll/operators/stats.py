@@ -7,8 +7,8 @@ task.  Here the value at a rank is found in three distributed passes:
 1. ``approx_percentile`` brackets every wanted rank inside a narrow value band
    (rank error at most ``n / accuracy`` on each side);
 2. one aggregate counts the rows below each band and the rows inside it;
-3. only the rows inside the bands (a few per ten thousand) are ranked, with a
-   window ordered by value, and the two neighbours of each rank are read.
+3. only the rows inside the bands (a few per ten thousand) are put in order, by
+   counts per value, and the two neighbours of each rank are read.
 
 If a band turns out not to hold its rank, it is widened and counted again, so
 the result stays exact; only the rows of the final band are ranked.
@@ -18,18 +18,20 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.frames import values_in_order
+
 ACCURACY = 10_000
 
 
 def _value_at_ranks(values: DataFrame, column: str, ranks: list[int], lo, hi, below: int) -> dict[int, float]:
     """Values at 0-based global ranks, ranking only the rows with ``lo <= v <= hi``."""
-    v = F.col(column)
-    band = values.filter((v >= F.lit(lo)) & (v <= F.lit(hi)))
-    ranked = band.select(v.alias("v")).withColumn("r", F.row_number().over(Window.orderBy("v")) - 1 + F.lit(below))
-    rows = ranked.filter(F.col("r").isin(ranks)).collect()
+    band = values.filter((F.col(column) >= F.lit(lo)) & (F.col(column) <= F.lit(hi)))
+    first = F.col("before") + F.lit(below)
+    held = F.filter(F.array(*[F.lit(r) for r in set(ranks)]), lambda r: (r >= first) & (r < first + F.col("n")))
+    rows = values_in_order(band, column).select(F.col(column).alias("v"), F.explode(held).alias("r")).collect()
     return {int(r["r"]): float(r["v"]) for r in rows}
 
 
