@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, rows_of, sql_rows
-from tillroll.operators import baskets, drift, journeys
+from tillroll.operators import baskets, drift, ingest, journeys, marts, quality
 from tillroll.plans import insights
 from tillroll.plans.store import Store
 
@@ -64,3 +64,56 @@ def test_a_renamed_field_shows_its_batches(spark):
         ("items", "string"): (1, "b3", "b3", True), ("Amount", "null"): (1, "b3", "b3", False), ("x", "object"): (1, "b4", "b4", False),
         ("y", "array"): (1, "b4", "b4", False), ("z", "boolean"): (1, "b4", "b4", False),
     }
+
+
+QUERIES = {
+    insights.abandoned_carts: journeys.ABANDONED_CARTS_SQL, insights.product_conversion: journeys.PRODUCT_CONVERSION_SQL,
+    insights.refund_lag: marts.REFUND_LAG_SQL, insights.customer_revenue_by_cohort: marts.COHORT_REVENUE_SQL,
+    insights.late_arrival_profile: ingest.LATE_ARRIVALS_SQL, insights.quarantine_events: quality.QUARANTINE_SQL,
+}
+
+
+@pytest.fixture(scope="module", params=["small", "odd"])
+def models_in_duckdb(spark, request):
+    """A test folder, and DuckDB with its tables and models."""
+    tables = request.getfixturevalue(request.param)
+    s, con = Store(spark, tables), duck(tables)
+    for name in ("stg_events", "int_sessions", "int_order_items", "fct_orders", "fct_refunds", "dim_products"):
+        con.register(name, s.models[name].toArrow())
+        con.sql(f"CREATE TABLE t_{name} AS SELECT * FROM {name}")
+        con.unregister(name)
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM t_{name}")
+    return tables, con
+
+
+@pytest.mark.parametrize("query", QUERIES, ids=lambda q: q.__name__)
+def test_results_equal_sql(spark, models_in_duckdb, query):
+    tables, con = models_in_duckdb
+    columns = con.sql(QUERIES[query]).columns
+    got = query(spark, tables)
+    as_text = [F.col(c).cast("string").alias(c) if t.startswith("array") else F.col(c) for c, t in got.dtypes]
+    want = [tuple(f"[{', '.join(v)}]" if isinstance(v, list) else v for v in r) for r in sql_rows(con, QUERIES[query], columns)]
+    rows = rows_of(got.select(*as_text), columns)
+    assert rows
+    assert_same(sorted(rows, key=str), sorted(want, key=str))
+
+
+def test_clean_and_quarantined_rows_are_all_rows(spark, odd):
+    bad = insights.quarantine_events(spark, odd).count()
+    deliveries = spark.read.parquet(f"{odd}/deliveries.parquet")
+    assert 0 < bad < deliveries.count()
+    assert deliveries.where(F.size(quality.failed_checks()) == 0).count() + bad == deliveries.count()
+
+
+def test_drifted_orders_are_repaired_once(spark, small):
+    s = Store(spark, small)
+    payloads = {"a": '"USD 42.005"', "b": "null", "c": '"n/a"', "d": "7.5"}
+    rows = [(k, "order_placed", f'{{"order_id": "o{k}", "amount": {v}, "order_total": {"12.5" if k == "b" else "null"}}}') for k, v in payloads.items()]
+    when = "timestamp'2026-03-02 03:00'"
+    made = spark.createDataFrame(rows, "event_id string, event_type string, payload string").selectExpr(
+        "event_id", "event_type", f"{when} event_time", f"{when} sent_at", "'b1' batch_id", f"{when} loaded_at", "payload")
+    vars(s)["raw"] = made
+    got = {r["order_event_id"]: (r["source"], float(r["recovered_amount"]), str(r["order_day"])) for r in insights.repair_orders(s).collect()}
+    assert got == {"a": ("amount", 42.01, "2026-03-01"), "b": ("order_total", 12.5, "2026-03-01")}
+    assert float(s.daily_revenue.where("day = '2026-03-01'").first()["gross_revenue"]) == 62.01
+    assert insights.repair_orders(s).count() == 0

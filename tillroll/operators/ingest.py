@@ -198,6 +198,31 @@ def window_counts(deliveries: DataFrame, minutes: int = WINDOW_MINUTES) -> DataF
     )
 
 
+def late_arrivals(deliveries: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Per delivery window, the share of rows that came later than half an hour, a day and 60 hours after they were sent and after their event."""
+    shares = []
+    for name, column in (("sent", "sent_at"), ("event", "event_time")):
+        late = F.unix_micros("delivered_at") - F.unix_micros(column)
+        for label, minutes_late in (("30m", 30), ("24h", 24 * 60), ("60h", 60 * 60)):
+            over = F.count_if(late > minutes_late * 60_000_000)
+            shares.append(F.try_divide(over.cast("double"), F.count(column)).alias(f"{name}_over_{label}"))
+    end = window_end_of("delivered_at", minutes).alias("window_end")
+    per_window = deliveries.groupBy(end).agg(F.count("*").alias("rows"), *shares)
+    start = (F.col("window_end") - F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_start")
+    return per_window.select(batch_id_of("window_end").alias("batch_id"), start, "*").select("batch_id", "window_start", *per_window.columns)
+
+
+# The same in DuckDB's dialect, over a view named ``deliveries``.
+LATE_ARRIVALS_SQL = """
+WITH d AS (SELECT *, delivered_at - sent_at AS s, delivered_at - event_time AS e, ceil(epoch_us(delivered_at) / 1800000000) AS w FROM deliveries)
+SELECT strftime(make_timestamp(CAST(w * 1800000000 AS BIGINT)), '%Y%m%dT%H%M%SZ') AS batch_id, count(*) AS rows,
+       avg(CAST(s > INTERVAL 30 MINUTES AS INT)) AS sent_over_30m, avg(CAST(s > INTERVAL 24 HOURS AS INT)) AS sent_over_24h,
+       avg(CAST(s > INTERVAL 60 HOURS AS INT)) AS sent_over_60h, avg(CAST(e > INTERVAL 30 MINUTES AS INT)) AS event_over_30m,
+       avg(CAST(e > INTERVAL 24 HOURS AS INT)) AS event_over_24h, avg(CAST(e > INTERVAL 60 HOURS AS INT)) AS event_over_60h
+FROM d GROUP BY w
+"""
+
+
 def manifest_rows(deliveries: DataFrame, inserted: DataFrame, minutes: int = WINDOW_MINUTES, load_delay: timedelta = LOAD_DELAY) -> DataFrame:
     """Manifest rows of loaded windows: rows in file, rows inserted (raw rows carrying the
     batch id), duplicates dropped, loaded at the window end plus the load delay."""

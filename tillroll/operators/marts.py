@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import local_day, week_start
@@ -148,6 +148,69 @@ def top_products(items: DataFrame, orders: DataFrame, products: DataFrame, as_of
     return out.join(ranks, "revenue").select(*out.columns, "revenue_rank")
 
 
+def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order id with the categories of its known products, and once with 'All'."""
+    known = products.select("product_id", "category")
+    categories = items.select("order_id", "product_id").join(known, "product_id").select("order_id", "category").distinct()
+    return categories.unionByName(categories.select("order_id").distinct().withColumn("category", F.lit("All")))
+
+
+def refund_lag(orders: DataFrame, refunds: DataFrame, items: DataFrame, products: DataFrame, tz: str) -> DataFrame:
+    """How many local days after its order a refund comes: one row per category and number of days."""
+    lag = F.datediff(local_day("refund_time", tz), local_day("order_time", tz)).alias("days")
+    matched = refunds.join(orders.select("order_id", "order_time"), "order_id").select("order_id", lag, "refund_amount")
+    counts = matched.join(order_categories(items, products), "order_id").groupBy("category", "days").agg(
+        F.count("*").alias("refunds"), _money(F.sum("refund_amount")).alias("refunded_amount")
+    )
+    category = Window.partitionBy("category")
+    total, so_far = F.sum("refunds").over(category), F.sum("refunds").over(category.orderBy("days"))
+    return counts.select("*", (F.col("refunds") / total).alias("share"), (so_far / total).alias("cumulative_share"))
+
+
+def cohort_revenue(activity: DataFrame, orders: DataFrame, refunds: DataFrame, tz: str) -> DataFrame:
+    """Orders and money per cohort of first active week and week number; refunds count in their own week."""
+    cohorts = activity.groupBy("customer_id").agg(F.min("activity_week").alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
+    owner = orders.where("customer_id is not null").select("order_id", "customer_id")
+    placed = orders.select("customer_id", week_start(local_day("order_time", tz)).alias("week"), F.col("amount").alias("gross"), F.lit(1).alias("placed"))
+    returned = refunds.join(owner, "order_id").select("customer_id", week_start(local_day("refund_time", tz)).alias("week"), F.col("refund_amount").alias("refunded"))
+    weekly = placed.unionByName(returned, allowMissingColumns=True).groupBy("customer_id", "week").agg(
+        F.count("placed").alias("orders"), F.sum("gross").alias("gross"), F.sum("refunded").alias("refunded")
+    )
+    number = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_number")
+    cells = weekly.join(cohorts, "customer_id").groupBy("cohort_week", number).agg(
+        F.sum("orders").alias("orders"), _money(F.sum("gross")).alias("gross_revenue"), _money(F.sum("refunded")).alias("refunded_amount")
+    )
+    return cells.join(sizes, "cohort_week").select(
+        "cohort_week", "week_number", "cohort_size", "orders", "gross_revenue", "refunded_amount",
+        (F.col("gross_revenue") - F.col("refunded_amount")).cast(MONEY).alias("net_revenue"),
+    )
+
+
+# The same in DuckDB's dialect, over views named like the models.
+REFUND_LAG_SQL = """
+WITH c AS (SELECT DISTINCT order_id, category FROM int_order_items JOIN dim_products USING (product_id)),
+r AS (SELECT c.category, refund_amount, date_diff('day', CAST(timezone('America/New_York', order_time) AS DATE),
+             CAST(timezone('America/New_York', refund_time) AS DATE)) AS days
+      FROM fct_refunds JOIN fct_orders USING (order_id)
+      JOIN (FROM c UNION ALL SELECT DISTINCT order_id, 'All' FROM c) c USING (order_id))
+SELECT category, days, count(*) AS refunds, coalesce(sum(refund_amount), 0) AS refunded_amount,
+       count(*) / sum(count(*)) OVER (PARTITION BY category) AS share,
+       sum(count(*)) OVER (PARTITION BY category ORDER BY days) / sum(count(*)) OVER (PARTITION BY category) AS cumulative_share
+FROM r GROUP BY category, days
+"""
+COHORT_REVENUE_SQL = """
+WITH week AS (SELECT customer_id, date_trunc('week', timezone('America/New_York', session_start)) AS w FROM int_sessions WHERE customer_id IS NOT NULL),
+c AS (SELECT customer_id, min(w) AS cohort FROM week GROUP BY 1),
+m AS (SELECT customer_id, order_time AS t, amount AS gross, NULL AS refunded, 1 AS placed FROM fct_orders
+      UNION ALL SELECT customer_id, refund_time, NULL, refund_amount, NULL FROM fct_refunds JOIN fct_orders USING (order_id))
+SELECT CAST(cohort AS DATE) AS cohort_week, CAST(date_diff('day', cohort, date_trunc('week', timezone('America/New_York', t))) / 7 AS INT) AS week_number,
+       (SELECT count(*) FROM c d WHERE d.cohort = c.cohort) AS cohort_size, count(placed) AS orders, coalesce(sum(gross), 0) AS gross_revenue,
+       coalesce(sum(refunded), 0) AS refunded_amount, coalesce(sum(gross), 0) - coalesce(sum(refunded), 0) AS net_revenue
+FROM m JOIN c USING (customer_id) GROUP BY cohort, week_number
+"""
+
+
 def refund_rate(orders: DataFrame, refunds: DataFrame, items: DataFrame, products: DataFrame, tz: str) -> DataFrame:
     """Share of orders refunded and amount refunded per local order week and category, plus 'All'.
 
@@ -159,13 +222,7 @@ def refund_rate(orders: DataFrame, refunds: DataFrame, items: DataFrame, product
         .groupBy("order_id")
         .agg(F.sum("refund_amount").alias("refunded_amount"))
     )
-    categories = (
-        items.select("order_id", "product_id")
-        .join(products.select("product_id", "category"), "product_id")
-        .select("order_id", "category")
-        .distinct()
-    )
-    tagged = categories.unionByName(categories.select("order_id").distinct().withColumn("category", F.lit("All")))
+    tagged = order_categories(items, products)
     base = (
         orders.select("order_id", week_start(local_day("order_time", tz)).alias("order_week"))
         .join(tagged, "order_id")

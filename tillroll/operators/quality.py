@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillroll.functions.columns import lenient_amount, no_nan, safe_numeric, seconds_between
+from tillroll.functions.columns import lenient_amount, local_day, no_nan, safe_numeric, seconds_between
 from tillroll.functions.frames import beside
 from tillroll.functions.vocab import (
     CATEGORIES, CONTRACT_COLUMNS, CURRENCIES, DEVICES, EVENT_TYPES, MONEY, REFUND_REASONS,
@@ -552,3 +552,54 @@ def source_freshness(raw: DataFrame, as_of) -> DataFrame:
         a.alias("age_minutes"), state.alias("state"), (state == "pass").alias("success"),
         F.when(state == "error", "error").otherwise("warn").alias("severity"),
     )
+
+
+# ---------------------------------------------------------------- row by row
+
+
+def failed_checks() -> Column:
+    """Names of the raw checks that one landed row breaks by itself, sorted."""
+    is_order, amount = F.col("event_type") == "order_placed", F.nanvl("amount", F.lit(None).cast("double"))
+    ahead = seconds_between("event_time", "sent_at")
+    rules = {
+        "load.keys_not_null": F.col("event_id").isNull() | F.col("event_type").isNull() | F.col("event_time").isNull(),
+        "raw.customer_id_not_null": F.col("customer_id").isNull(),
+        "raw.delivery_lag_within_sla": -ahead > LAG_HOURS * 3600,
+        "raw.event_id_not_null": F.col("event_id").isNull(),
+        "raw.event_type_allowed": ~F.col("event_type").isin(EVENT_TYPES),
+        "raw.no_future_events": ahead > FUTURE_SECONDS,
+        "raw.order_amount_not_null": is_order & amount.isNull(),
+        "raw.order_amount_range": is_order & ~amount.between(ORDER_AMOUNT_MIN, ORDER_AMOUNT_MAX),
+    }
+    return F.array_compact(F.array(*[F.when(broken, name) for name, broken in rules.items()]))
+
+
+def recovered_amounts(raw: DataFrame, orders: DataFrame, tz: str) -> DataFrame:
+    """Amounts of order facts without one, read leniently from the events that they come from."""
+    missing = orders.where("amount is null").select(F.col("order_event_id").alias("event_id"), "order_id", local_day("order_time", tz).alias("order_day"))
+    text = F.from_json("payload", "amount string, order_total string")
+    events = raw.where("event_type = 'order_placed'").join(missing, "event_id").select("*", text.alias("t"))
+    from_amount = lenient_amount(F.col("t.amount"), F.lit(None).cast("string"))
+    amount = lenient_amount(F.col("t.amount"), F.col("t.order_total")).cast(MONEY)
+    return events.select(
+        F.col("event_id").alias("order_event_id"), "order_id", "batch_id", "order_day",
+        F.when(from_amount.isNotNull(), "amount").otherwise("order_total").alias("source"), amount.alias("recovered_amount"),
+    ).where("recovered_amount is not null")
+
+
+# Rows that break a check, in DuckDB's dialect, over a view named ``deliveries``.
+QUARANTINE_SQL = """
+SELECT event_id, event_type, event_time, sent_at, delivered_at, failed_checks FROM (
+  SELECT *, list_filter([
+    CASE WHEN event_id IS NULL OR event_type IS NULL OR event_time IS NULL THEN 'load.keys_not_null' END,
+    CASE WHEN customer_id IS NULL THEN 'raw.customer_id_not_null' END,
+    CASE WHEN sent_at - event_time > INTERVAL 25 HOURS THEN 'raw.delivery_lag_within_sla' END,
+    CASE WHEN event_id IS NULL THEN 'raw.event_id_not_null' END,
+    CASE WHEN event_type NOT IN ('session_start', 'page_view', 'product_view', 'add_to_cart', 'checkout_started', 'order_placed', 'refund_issued')
+         THEN 'raw.event_type_allowed' END,
+    CASE WHEN event_time - sent_at > INTERVAL 300 SECONDS THEN 'raw.no_future_events' END,
+    CASE WHEN event_type = 'order_placed' AND (amount IS NULL OR isnan(amount)) THEN 'raw.order_amount_not_null' END,
+    CASE WHEN event_type = 'order_placed' AND NOT isnan(amount) AND (amount < 0 OR amount > 2500) THEN 'raw.order_amount_range' END
+  ], lambda x: x IS NOT NULL) AS failed_checks FROM deliveries)
+WHERE len(failed_checks) > 0
+"""
