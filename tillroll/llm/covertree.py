@@ -258,7 +258,7 @@ def vector_groups(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         return pa.table(dict(zip(("vec_id", "n", "group"), found)))
 
     alone = (F.element_at(F.split("task", "-"), 2) == F.element_at(F.split("task", "-"), 4)) & (F.element_at(F.split("task", "-"), 3) == F.element_at(F.split("task", "-"), 5))
-    trees.join(F.broadcast(sides), ["width", "cell", "part"]).select("task", "side", alone.alias("alone"), "vec_id", "embedding", "levels").groupBy("task").applyInArrow(
+    trees.join(sides.hint("shuffle_hash"), ["width", "cell", "part"]).select("task", "side", alone.alias("alone"), "vec_id", "embedding", "levels").groupBy("task").applyInArrow(
         compare, "vec_id long, n long, group long"
     ).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")

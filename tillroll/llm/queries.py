@@ -72,8 +72,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of a half-replaced copy of it, and how alike neighbours are.
 
-    ``n_close`` counts the other documents whose fingerprints differ in at most three bits, for every
-    twentieth id.
+    ``n_close`` counts the other documents found within the search's radius, for every twentieth id.
     """
     documents = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n = F.char_length("text")
