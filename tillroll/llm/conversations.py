@@ -125,15 +125,14 @@ def _edit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield conversation, step, None if edit == INSERT else row, edit, role
                 row += edit != INSERT
 
-    yield from _batches(edits(), ["conv_id", "step", "row", "edit", "new_role"], [None, pa.int64(), pa.int64(), pa.string(), pa.string()])
+    yield from _batches(edits(), ["conv_id", "step", "row", "edit", "new_role"], [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()])
 
 
-def _batches(rows: Iterator[tuple], names: list[str], types: list[pa.DataType | None], size: int = 10_000) -> Iterator[pa.RecordBatch]:
+def _batches(rows: Iterator[tuple], names: list[str], types: list[pa.DataType], size: int = 10_000) -> Iterator[pa.RecordBatch]:
     held: list[tuple] = []
 
     def batch() -> pa.RecordBatch:
-        columns = zip(*held) if held else [()] * len(names)
-        return pa.RecordBatch.from_arrays([pa.array(c, t or pa.string()) for c, t in zip(columns, types)], names)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
 
     for row in rows:
         held.append(row)
@@ -225,7 +224,7 @@ def _report_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gaps = 0 if first is None else last - first + 1 - turns
             yield conversation, gaps, *counts.values(), illegal, total, "".join(audit), digest.hexdigest()
 
-    types = [None, *[pa.int64()] * 6, pa.string(), pa.string()]
+    types = [pa.string(), *[pa.int64()] * 6, pa.string(), pa.string()]
     yield from _batches(reports(), ["conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "repaired_sha256"], types)
 
 
