@@ -242,9 +242,6 @@ def manifest_of(counts: DataFrame, inserted: DataFrame, load_delay: timedelta =
     )
 
 
-MANIFEST_COLUMNS = ["batch_id", "window_start", "window_end", "rows_in_file", "rows_inserted", "duplicates_dropped", "loaded_at"]
-
-
 def upsert_manifest(manifest: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge manifest rows by batch id: a reload adds its inserted rows and moves ``loaded_at``;
     the window and the first load's file count and duplicates stay."""

@@ -9,7 +9,7 @@ instead of re-running the lineage that built it.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,6 @@ from tillroll.sources.warehouse import Warehouse
 
 SPLIT = datetime(2026, 3, 20, tzinfo=timezone.utc)
 LATENCY_BATCH = "20260315T120000Z"
-READY_DELAY = timedelta(seconds=120)
 RUN_START = datetime(2026, 3, 28, tzinfo=timezone.utc)
 RUN_BATCH = "20260329T003000Z"
 
@@ -161,7 +160,7 @@ def persist_checks(spark: SparkSession, tables_dir: str, run_id: int = 1, batch_
 def latency_row(raw: DataFrame, batch_id: str, ready_at=None) -> tuple:
     """``(batch_id, events, p50, p95)`` of event-to-mart latency for one batch, exact."""
     if ready_at is None:
-        ready_at = ingest.window_of(batch_id)[1] + READY_DELAY
+        ready_at = ingest.window_of(batch_id)[1] + schedule.READY_DELAY
     ready = F.lit(ready_at).cast("timestamp")
     rows = raw.filter((F.col("batch_id") == batch_id) & (F.col("event_time") <= ready)).select(
         ((F.unix_micros(ready) - F.unix_micros("event_time")) / 1e6).alias("latency_s")

@@ -26,7 +26,6 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.columns import local_day
 from tillroll.functions.vocab import LOCAL_TZ
 from tillroll.operators import marts, models, staging
 from tillroll.session import prepare, run_dir
