@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm import bpe, licenses, mixing, pii, ppm, quality, toxicity
+from tillroll.llm import bpe, licenses, mixing, pii, ppm, quality, queries, toxicity
 from tillroll.llm.text import word_counts, words_of
 
 from .rows import ODD, by_id, documents, sentences
@@ -168,6 +168,14 @@ def test_spans_equal_plain_patterns(spark):
         assert [tuple(s) for s in found[i]["tested"]] == plain_spans(t or ""), t
 
 
+def test_each_kind_is_counted_by_itself(spark, tmp_path):
+    # Invented addresses and numbers.
+    texts = ["a@b.example.org, c@d.example.org, e@f.example.org", "10.0.0.1, +1 (555) 010-9999, 10.0.0.2, +49 30 1234567 89", "4111 1111 1111 1111", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = by_id(queries.personal_data(spark, str(tmp_path)))
+    assert [[got[i][f"n_{kind}"] for kind in pii.TESTED] for i in range(4)] == [[3, 0, 0, 0], [0, 2, 0, 2], [0, 0, 1, 0], [0, 0, 0, 0]]
+
+
 def test_very_long_texts_full_of_candidates(spark):
     texts = ["a-1-" * 50_000, " ".join(f"user{i}@example.org" for i in range(16_000)), "key_" + "9a" * 100_000]
     docs = documents(spark, texts)
