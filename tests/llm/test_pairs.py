@@ -115,6 +115,17 @@ def test_near_fingerprints_match_all_pairs(spark):
     assert {(r["query"], r["found"]) for r in simhash.near_fingerprints(table, table, radius=3).collect()} == expected
 
 
+def test_no_fingerprint_within_the_radius_is_missed(spark):
+    rng = random.Random(4)
+    values = [rng.getrandbits(128) for _ in range(200)]
+    values += [v ^ sum(1 << b for b in rng.sample(range(128), 13 + i % 5)) for i, v in enumerate(values)]
+    halves = [(i, *((half ^ (1 << 63)) - (1 << 63) for half in (v >> 64, v % (1 << 64)))) for i, v in enumerate(values)]
+    table = spark.createDataFrame(halves, "id long, high long, low long")
+    expected = {(a, b, (v ^ w).bit_count()) for a, v in enumerate(values) for b, w in enumerate(values) if a != b and (v ^ w).bit_count() <= 16}
+    found = [tuple(r) for r in simhash.near_fingerprints(table, table).collect()]
+    assert len(expected) == 320 and len(found) == len(expected) and set(found) == expected
+
+
 def test_nine_in_ten_near_copies_are_close(spark):
     """Texts that share four in five of their five-word runs, found by comparing all runs, against the search."""
     rng, texts = random.Random(9), []
