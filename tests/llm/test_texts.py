@@ -215,6 +215,23 @@ def test_trees_judge_what_no_rule_decides(spark):
     assert [len(by_rule[i]["spans"]) for i in range(3)] == [1, 1, 0]
 
 
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    learned = []
+
+    class Recorded(pii.GBTClassifier):
+        def fit(self, rows):
+            learned.append({r["features"][1] for r in rows.select("features").distinct().collect()})
+            return super().fit(rows)
+
+    monkeypatch.setattr(pii, "GBTClassifier", Recorded)
+    # Invented numbers: many alike, and a few of a length that no other has.
+    texts = [" ".join(f"{i % 250}.2.{j}.{'300' if j % 2 else '30'}" for j in range(100, 200)) for i in range(300)]
+    texts += [f"1.2.3.{'0' * n}9" for n in range(20, 60)]
+    docs = documents(spark, texts)
+    pii.fit_spans(docs)
+    assert set(range(27, 67)) <= set.union(*learned)
+
+
 def test_kinds_too_rare_to_learn_are_redacted(spark):
     # Invented addresses and numbers.
     texts = [*[f"from {i}.2.3.{200 + i} or a{i}@b.example.org" for i in range(100)], "number 219-45-6789, not 000-45-6789", "call 415-555-0134", "see windows-Server-2019-edition"]
