@@ -232,6 +232,12 @@ def test_trees_learn_from_every_candidate(spark, monkeypatch):
     assert set(range(27, 67)) <= set.union(*learned)
 
 
+def test_trees_split_at_values_that_few_candidates_have(spark):
+    alike = "select array(double(id), 0D) as f, 0 as kind_no, 0D as label, 1D as weight from range(30000)"
+    rare = "select array(15000.5D + id, 1D), 0, 1D, 5000D from range(1)"
+    assert "f[1] <= 0.5D" in pii._fit_margin(spark.sql(f"{alike} union all {rare}"), 30_001)
+
+
 def test_kinds_too_rare_to_learn_are_redacted(spark):
     # Invented addresses and numbers.
     texts = [*[f"from {i}.2.3.{200 + i} or a{i}@b.example.org" for i in range(100)], "number 219-45-6789, not 000-45-6789", "call 415-555-0134", "see windows-Server-2019-edition"]
