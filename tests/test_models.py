@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, duck, rows_of, sql_rows
-from tillroll.operators import models, staging
+from tillroll.operators import models, quality, staging
 from tillroll.plans.store import Store
 
 
@@ -52,3 +52,24 @@ def test_staging_reads_drifted_amounts_as_null(spark):
     assert got["e1"]["amount"] is None and got["e1"]["order_id"] == "o1"
     assert float(got["e2"]["amount"]) == 42.5 and got["e2"]["quantity"] == 1
     assert got["e3"]["order_id"] is None
+
+
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_payload_is_parsed_once(spark, small):
+    stg = staging.stg_events(spark.read.parquet(f"{small}/raw_events.parquet"))
+    assert optimized(models.sessions(stg)).count("from_json(") == 1
+    tests = [t for t in quality.MODEL_TESTS if t.model == "stg_events"]
+    assert optimized(quality.model_test_suite({"stg_events": stg}, tests)).count("from_json(") == 1
+
+
+def test_column_tests_count_values_and_rows(spark):
+    rows = spark.createDataFrame([("a", "x"), ("a", "y"), ("a", "y"), (None, "ok"), ("b", None)], "id string, kind string")
+    tests = [
+        quality.ModelTest("kinds", "m", "accepted_values", "kind", values=("ok",)), quality.ModelTest("ids", "m", "unique", "id", "error"),
+        quality.ModelTest("no_null", "m", "not_null", "id"), quality.ModelTest("ids_known", "m", "accepted_values", "id", values=("a", "b")),
+    ]
+    got = [(r["check_name"], r["failures"], r["status"]) for r in quality.model_test_suite({"m": rows}, tests).collect()]
+    assert got == [("dbt.kinds", 2, "warn"), ("dbt.ids", 1, "fail"), ("dbt.no_null", 1, "warn"), ("dbt.ids_known", 0, "pass")]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows_of
 from tillroll.operators import ingest, models, staging
@@ -72,6 +73,17 @@ def test_runs_resume_after_a_stop_and_after_a_failure(spark, small, tmp_path, mo
     assert rows_of(wh.read("int_sessions"), ids) == rows_of(models.sessions(staging.stg_events(first.unionByName(later))), ids)
 
 
+def test_the_raw_table_is_rewritten_by_day_when_rows_expire(spark, small, tmp_path):
+    wh = schedule.open_store(spark, str(tmp_path / "store"), Store(spark, small))
+    given, at = wh.tables["raw_events"], wh.read("raw_events").selectExpr("min(event_time)").first()[0]
+    assert given == [f"{small}/raw_events.parquet"]  # read in place
+    cutoff = at.replace(tzinfo=timezone.utc) + timedelta(days=1)
+    old = wh.read("raw_events").where(F.col("event_time") < F.lit(cutoff)).count()
+    kept = wh.read("raw_events").count() - old
+    assert wh.drop_before("raw_events", "event_time", cutoff, by_day=True) == old > 0
+    assert wh.read("raw_events").count() == kept and all("/day=" in p for p in wh.tables["raw_events"])
+
+
 def test_whole_days_are_dropped_without_rewriting_them(spark, tmp_path):
     wh = Warehouse.open(spark, str(tmp_path / "days"))
     hours = spark.sql("select explode(sequence(timestamp'2026-03-01', timestamp'2026-03-04 23:00', interval 6 hours)) as at")
