@@ -43,11 +43,13 @@ def erase(wh: Warehouse, feeds: Store, customer_ids: list[str]) -> list[tuple[st
     spark = wh.spark
     ids = spark.createDataFrame([(i,) for i in customer_ids], "customer_id string").distinct()
     raw, deliveries, shoppers = _with_owner(wh.read("raw_events")), wh.read("deliveries"), wh.read("shoppers")
-    both = raw.select("customer_id", "session_id").unionAll(deliveries.select("customer_id", "session_id"))
     folder = run_dir(spark, "erasure")
+    raw.select("event_id", "customer_id", "session_id").write.parquet(f"{folder}/owners")  # so that payloads are not parsed for every join
+    owners = spark.read.parquet(f"{folder}/owners")
+    both = owners.select("customer_id", "session_id").unionAll(deliveries.select("customer_id", "session_id"))
     both.join(ids, "customer_id", "left_semi").where("session_id is not null").select("session_id").distinct().write.parquet(f"{folder}/visits")
     visits = spark.read.parquet(f"{folder}/visits")
-    events_of(raw, ids, visits, "left_semi").select("event_id", "session_id").write.parquet(f"{folder}/gone")
+    events_of(owners, ids, visits, "left_semi").select("event_id", "session_id").write.parquet(f"{folder}/gone")
     gone = spark.read.parquet(f"{folder}/gone")
 
     before = {"raw_events": raw.count(), "deliveries": deliveries.count(), "shoppers": shoppers.count()}
@@ -73,7 +75,7 @@ def erase(wh: Warehouse, feeds: Store, customer_ids: list[str]) -> list[tuple[st
     # Sessions that lost events are rolled up again from the events that stay.
     sessions = wh.read("int_sessions")
     touched = gone.select("session_id").unionAll(sessions.join(ids, "customer_id", "left_semi").select("session_id")).distinct()
-    left = models.sessions(staging.stg_events(kept_raw)).join(touched, "session_id", "left_semi")
+    left = models.sessions(staging.stg_events(kept_raw).join(touched, "session_id", "left_semi"))
     wh.replace("int_sessions", sessions.join(touched, "session_id", "left_anti").select(*sessions.columns).unionByName(left.select(*sessions.columns)))
     schedule.rebuild_marts(wh, feeds, schedule.cursor(wh))
     return [(t, n - (kept := wh.read(t).count()), kept) for t, n in before.items()]
