@@ -9,7 +9,7 @@ import pytest
 
 from conftest import rows_of
 from tillroll.operators import models, staging
-from tillroll.plans import schedule
+from tillroll.plans import erasure, schedule
 from tillroll.plans.erasure import erase
 from tillroll.plans.store import Store
 
@@ -58,3 +58,20 @@ def test_erasure_reaches_every_table_and_happens_once(spark, which, request, tmp
     ids = ["order_id", "order_event_id", "amount"]
     assert set(rows_of(wh.read("fct_orders"), ids)) <= set(rows_of(models.fct_orders(stg, "2026-04-05"), ids))
     assert all(deleted == 0 for _, deleted, _ in erase(wh, feeds, sorted(listed)))
+
+
+def test_events_are_found_without_parsing_payloads_again(spark, small, tmp_path, monkeypatch):
+    feeds = Store(spark, small)
+    wh = schedule.open_store(spark, str(tmp_path / "store"), feeds)
+    for table in ("deliveries", "shoppers"):
+        wh.attach(table, f"{small}/{table}.parquet")
+    plans = []
+
+    def stop(events, *_):
+        plans.append(events._jdf.queryExecution().optimizedPlan().toString())
+        raise InterruptedError
+
+    monkeypatch.setattr(erasure, "events_of", stop)
+    with pytest.raises(InterruptedError):
+        erase(wh, feeds, [HOT])
+    assert len(plans) == 1 and "from_json" not in plans[0]
