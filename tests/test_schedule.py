@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from tillroll.operators import ingest, models, staging
+from tillroll.operators import ingest, models, quality, staging
 from tillroll.plans import schedule
 from tillroll.plans.store import Store
 from tillroll.sources.warehouse import Warehouse
@@ -73,6 +73,45 @@ def test_runs_resume_after_a_stop_and_after_a_failure(spark, small, tmp_path, mo
     assert rows_of(wh.read("int_sessions"), ids) == rows_of(models.sessions(staging.stg_events(first.unionByName(later))), ids)
 
 
+def test_event_tests_read_suspects_and_count_as_on_the_whole_table(spark, small, tmp_path):
+    wh = schedule.open_store(spark, str(tmp_path / "store"), Store(spark, small))
+    first = wh.read("raw_events")
+    # Made-up faults: ids that come twice within a load and across loads, an unknown type, a device and a session that are missing.
+    payloads = ['{"session_id": "s1", "device": "toaster"}', "{}", '{"session_id": "s2", "device": "mobile"}']
+    known = first.agg(F.min("event_id"), F.max("event_id")).first()
+    batches = [[("n1", "page_view", 0), ("n2", "page_view", 1), ("n2", "page_view", 2)], [(known[0], "page_view", 2), ("n1", "teleport", 2)], [("n3", None, 1), ("n4", "page_view", 2)]]
+    for batch in batches:
+        rows = spark.createDataFrame([(i, t, payloads[p]) for i, t, p in batch], "event_id string, event_type string, payload string")
+        rest = first.drop("event_id", "event_type", "payload").limit(1)
+        before = wh.read("raw_events")
+        inserted = wh.append("raw_events", rows.crossJoin(rest).select(*first.columns))
+        suspects = schedule.keep_suspects(wh, before, inserted, inserted.count())
+        whole = {"raw_events": wh.read("raw_events"), "stg_events": staging.stg_events(wh.read("raw_events"))}
+        found = quality.model_test_suite(dict.fromkeys(whole, suspects), quality.EVENT_TESTS)
+        assert found.collect() == quality.model_test_suite(whole, quality.EVENT_TESTS).collect()
+        assert suspects.count() < 100 < first.count()
+    wh.append("raw_events", first.where("false"))
+    read = []
+    real = staging.stg_events
+    with pytest.MonkeyPatch.context() as watched:
+        watched.setattr(staging, "stg_events", lambda raw: read.append(raw.count()) or real(raw))
+        schedule.keep_suspects(wh, wh.read("raw_events"), first.where("false"), 0)
+    assert read == [0]  # no payload of earlier loads is parsed again
+
+
+def test_only_sessions_with_new_events_are_rolled_up_again(spark, small, monkeypatch):
+    events = staging.stg_events(spark.read.parquet(f"{small}/raw_events.parquet"))
+    late = F.pmod(F.xxhash64("event_id"), F.lit(50)) == 0
+    old, fresh = models.sessions(events.where(~late)), models.sessions(events.where(late))
+    rolled = []
+    real = schedule.merge_sessions
+    monkeypatch.setattr(schedule, "merge_sessions", lambda rows: rolled.append(rows.count()) or real(rows))
+    for broadcast_rows in (2_000_000, 0):
+        monkeypatch.setattr(ingest, "BROADCAST_ROWS", broadcast_rows)
+        assert rows_of(schedule.add_sessions(old, fresh)) == rows_of(models.sessions(events))
+    assert max(rolled) <= 2 * fresh.count() < old.count()
+
+
 def test_the_raw_table_is_rewritten_by_day_when_rows_expire(spark, small, tmp_path):
     wh = schedule.open_store(spark, str(tmp_path / "store"), Store(spark, small))
     given, at = wh.tables["raw_events"], wh.read("raw_events").selectExpr("min(event_time)").first()[0]

@@ -54,6 +54,8 @@ def erase(wh: Warehouse, feeds: Store, customer_ids: list[str]) -> list[tuple[st
 
     before = {"raw_events": raw.count(), "deliveries": deliveries.count(), "shoppers": shoppers.count()}
     kept_raw = wh.replace("raw_events", events_of(raw, ids, visits, "left_anti").drop("customer_id", "session_id"), day_of="event_time")
+    for copies in ("suspect_events", "repeated_ids", "new_sessions"):  # the next run makes them anew from the events that stay
+        wh.tables.pop(copies, None)
     wh.replace("deliveries", events_of(deliveries, ids, visits, "left_anti"))
     wh.replace("shoppers", shoppers.join(ids, "customer_id", "left_anti").select(*shoppers.columns))
     wh.replace("customers", wh.read("customers").join(ids, "customer_id", "left_anti").select(*wh.read("customers").columns))
